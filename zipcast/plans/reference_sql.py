@@ -1,0 +1,262 @@
+"""DuckDB SQL stating what the processed tables, panel and master hold.
+
+It is an independent statement of the same results over the raw tables
+(registered as views under their names) and serves as a test oracle for the
+Spark jobs; nothing in the jobs runs it.
+"""
+
+from __future__ import annotations
+
+# Month columns of a wide file to (key, year, month, mean value), null cells
+# kept: DuckDB's UNPIVOT drops nulls, so they travel as NaN and come back null.
+_WIDE_MONTHLY = """
+SELECT {key_name}, year, month, avg(v) AS {value} FROM (
+  SELECT {key_name}, CAST(substr(col, 3, 4) AS INT) AS year,
+         CAST(substr(col, 8, 2) AS INT) AS month,
+         CASE WHEN isnan(v) THEN NULL ELSE v END AS v
+  FROM (UNPIVOT (SELECT {key} AS {key_name}, coalesce(COLUMNS('^m_'), 'nan'::DOUBLE)
+                 FROM {table} {where})
+        ON COLUMNS('^m_') INTO NAME col VALUE v)
+) GROUP BY {key_name}, year, month
+"""
+
+# region_name without one trailing '.0', left-padded to five characters.
+_ZIP_KEY = ("CASE WHEN length(regexp_replace(region_name, '\\.0$', '')) < 5 "
+            "THEN lpad(regexp_replace(region_name, '\\.0$', ''), 5, '0') "
+            "ELSE regexp_replace(region_name, '\\.0$', '') END")
+
+ZHVI_SQL = _WIDE_MONTHLY.format(key=_ZIP_KEY, key_name="zipcode", value="zhvi",
+                                table="home_values", where="")
+RENT_SQL = _WIDE_MONTHLY.format(key=_ZIP_KEY, key_name="zipcode", value="rent",
+                                table="rents", where="")
+METRO_SALES_SQL = _WIDE_MONTHLY.format(key="region_name", key_name="metro", value="sales_count",
+                                       table="metro_sales", where="WHERE region_type = 'msa'")
+
+ZIP_SUPPLY_SQL = """
+WITH r AS (
+  SELECT regexp_extract(region, '[0-9]{5}') AS zipcode,
+         CAST(year(period_begin) AS INT) AS year, CAST(month(period_begin) AS INT) AS month,
+         last_updated, CAST(homes_sold AS DOUBLE) AS hs, CAST(new_listings AS DOUBLE) AS nl,
+         CAST(inventory AS DOUBLE) AS inv
+  FROM market_tracker WHERE region_type = 'zip code' AND property_type = 'All Residential'
+), k AS (
+  SELECT *, max(last_updated) OVER (PARTITION BY zipcode, year, month) AS newest FROM r
+  WHERE zipcode <> '' AND zipcode IN (SELECT zcta5 FROM zip_geo WHERE zcta5 IS NOT NULL)
+)
+SELECT zipcode, year, month, avg(hs) AS sales_count, avg(nl) AS new_listings,
+       avg(inv) AS inventory
+FROM k WHERE last_updated = newest GROUP BY zipcode, year, month
+"""
+
+MORTGAGE_RATES_SQL = """
+WITH w AS (
+  SELECT TRY_CAST(c0 AS DATE) AS d, TRY_CAST(c1 AS DOUBLE) AS r FROM rate_sheet
+  WHERE regexp_full_match(c0, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND TRY_CAST(c0 AS DATE) IS NOT NULL
+), m AS (
+  SELECT year(d) * 12 + month(d) - 1 AS idx, avg(r) AS mortgage_rate FROM w
+  WHERE r IS NOT NULL AND NOT isnan(r) GROUP BY 1
+), span AS (SELECT unnest(range(min(idx), max(idx) + 1)) AS idx FROM m)
+SELECT CAST(idx // 12 AS INT) AS year, CAST(idx % 12 + 1 AS INT) AS month, mortgage_rate
+FROM span LEFT JOIN m USING (idx)
+"""
+
+LABOR_ENTRIES_SQL = """
+WITH p AS (
+  SELECT payload_id, county_geoid, fetched_at,
+         CASE WHEN json_valid(body) THEN json_extract_string(body, '$.status') END AS status,
+         CASE WHEN json_valid(body) THEN json_extract(body, '$.Results.series[0].data') END AS d
+  FROM labor_payloads
+), e AS (
+  SELECT payload_id, county_geoid, fetched_at, status,
+         unnest(from_json(d, '[{"year":"VARCHAR","period":"VARCHAR","value":"VARCHAR"}]')) AS e
+  FROM p WHERE d IS NOT NULL
+)
+SELECT payload_id, county_geoid, fetched_at, status, TRY_CAST(e.year AS INT) AS year,
+       CAST(substr(e.period, 2, 2) AS INT) AS month,
+       CASE WHEN isnan(TRY_CAST(e.value AS DOUBLE)) THEN NULL
+            ELSE TRY_CAST(e.value AS DOUBLE) END AS unemployment_rate
+FROM e WHERE regexp_full_match(e.period, 'M(0[1-9]|1[0-2])')
+"""
+
+UNEMPLOYMENT_SQL = f"""
+SELECT county_geoid, year, month,
+       arg_max_null(unemployment_rate, (fetched_at, payload_id)) AS unemployment_rate
+FROM ({LABOR_ENTRIES_SQL}) WHERE status = 'REQUEST_SUCCEEDED'
+GROUP BY county_geoid, year, month
+"""
+
+CENSUS_ROWS_SQL = """
+WITH t AS (
+  SELECT payload_id, vintage_year, fetched_at, json_transform(body, '[["VARCHAR"]]') AS t
+  FROM census_payloads
+), r AS (
+  SELECT payload_id, vintage_year, fetched_at, t[1] AS header, unnest(t[2:]) AS r FROM t
+)
+SELECT payload_id, CAST(vintage_year AS INT) AS year, fetched_at,
+       substr(r[list_position(header, 'NAME')], 7) AS zipcode,
+       r[list_position(header, 'B19013_001E')] AS income_text,
+       CASE WHEN isnan(TRY_CAST(r[list_position(header, 'B19013_001E')] AS DOUBLE)) THEN NULL
+            ELSE TRY_CAST(r[list_position(header, 'B19013_001E')] AS DOUBLE) END AS median_income,
+       CASE WHEN isnan(TRY_CAST(r[list_position(header, 'B01003_001E')] AS DOUBLE)) THEN NULL
+            ELSE TRY_CAST(r[list_position(header, 'B01003_001E')] AS DOUBLE) END AS total_population
+FROM r
+"""
+
+MEDIAN_INCOME_SQL = f"""
+WITH rows AS (
+  SELECT * FROM ({CENSUS_ROWS_SQL}) WHERE income_text IS DISTINCT FROM '-666666666'
+), latest AS (
+  SELECT zipcode, year AS vintage,
+         arg_max_null(median_income, (fetched_at, payload_id)) AS median_income,
+         arg_max_null(total_population, (fetched_at, payload_id)) AS total_population
+  FROM rows GROUP BY zipcode, year
+), v AS (SELECT DISTINCT vintage_year AS vintage FROM census_payloads),
+years AS (
+  SELECT y.year, CASE WHEN v.vintage IS NOT NULL THEN y.year
+                      WHEN y.year > (SELECT max(vintage) FROM v) THEN (SELECT max(vintage) FROM v)
+                 END AS vintage
+  FROM (SELECT CAST(unnest(range(2011, 2027)) AS INT) AS year) y
+  LEFT JOIN v ON y.year = v.vintage
+)
+SELECT zipcode, years.year, median_income, total_population
+FROM latest JOIN years USING (vintage)
+"""
+
+SCHOOL_RATINGS_SQL = """
+WITH r AS (
+  SELECT campus_number AS campus_id, CAST(rating_year AS INT) AS year,
+         CASE WHEN isnan(TRY_CAST(overall_score AS DOUBLE)) THEN NULL
+              ELSE TRY_CAST(overall_score AS DOUBLE) END AS score,
+         greatest(rating_year, 2019) AS vintage
+  FROM school_ratings WHERE overall_score IS DISTINCT FROM '.'
+), d AS (
+  SELECT DISTINCT ON (campus_id, vintage) substr(school_number, 2) AS campus_id,
+         vintage_year AS vintage, substr(school_zip, 1, 5) AS zipcode
+  FROM campus_directory
+)
+SELECT DISTINCT d.zipcode, r.campus_id, r.year, r.score
+FROM r LEFT JOIN d USING (campus_id, vintage)
+WHERE d.zipcode IS DISTINCT FROM ' '
+"""
+
+CRIME_FLAT_SQL = """
+WITH p AS (
+  SELECT *, CASE WHEN json_valid(body) THEN body END AS j FROM crime_payloads
+), m AS (
+  SELECT payload_id, agency_ori, agency_name, offense, data_year, fetched_at,
+    json_extract(j, '$.offenses.rates."' || agency_name || ' Offenses"') AS R,
+    json_extract(j, '$.offenses.actuals."' || agency_name || ' Offenses"') AS A,
+    json_extract(j, '$.offenses.actuals."' || agency_name || ' Clearances"') AS C,
+    json_extract(j, '$.populations.population."' || agency_name || '"') AS P
+  FROM p
+), ok AS (
+  SELECT * FROM m
+  WHERE json_type(R) = 'OBJECT' AND json_type(A) = 'OBJECT' AND json_type(C) = 'OBJECT'
+    AND json_type(P) = 'OBJECT'
+    AND list_bool_and(list_transform(json_keys(A), lambda k:
+          json_extract(R, '$."' || k || '"') IS NOT NULL
+          AND json_extract(C, '$."' || k || '"') IS NOT NULL
+          AND json_extract(P, '$."' || k || '"') IS NOT NULL))
+), k AS (SELECT *, unnest(json_keys(A)) AS k FROM ok)
+SELECT payload_id, agency_ori AS agency, offense, CAST(data_year AS INT) AS year,
+       CAST(substr(k, 1, 2) AS INT) AS month,
+       TRY_CAST(json_extract_string(R, '$."' || k || '"') AS DOUBLE) AS offenses_per_100k,
+       TRY_CAST(json_extract_string(A, '$."' || k || '"') AS DOUBLE) AS offenses,
+       TRY_CAST(json_extract_string(C, '$."' || k || '"') AS DOUBLE) AS clearances,
+       TRY_CAST(json_extract_string(P, '$."' || k || '"') AS DOUBLE) AS population,
+       fetched_at
+FROM k
+"""
+
+CRIME_SQL = f"""
+WITH latest AS (
+  SELECT * FROM crime_payloads
+  QUALIFY row_number() OVER (PARTITION BY agency_ori, offense, data_year
+                             ORDER BY fetched_at DESC, payload_id DESC) = 1
+), flat AS (
+  SELECT * FROM ({CRIME_FLAT_SQL.replace('FROM crime_payloads', 'FROM latest')})
+), bridge AS (
+  SELECT DISTINCT a.agency, z.zcta5 AS zipcode
+  FROM agency_cities a JOIN zip_geo z ON a.city = z.city WHERE z.zcta5 IS NOT NULL
+)
+SELECT CASE offense WHEN 'V' THEN 'violent' WHEN 'P' THEN 'property' END AS kind,
+       bridge.zipcode, flat.agency, year, month, offenses_per_100k, offenses, clearances
+FROM flat JOIN bridge USING (agency)
+WHERE offenses IS NOT NULL AND offense IN ('V', 'P')
+"""
+
+PANEL_SQL = f"""
+WITH zhvi AS ({ZHVI_SQL}), zip_supply AS ({ZIP_SUPPLY_SQL}),
+mortgage_rates AS ({MORTGAGE_RATES_SQL}),
+unemployment AS (SELECT year, month, unemployment_rate FROM ({UNEMPLOYMENT_SQL})
+                 WHERE county_geoid = '48001'),
+income AS ({MEDIAN_INCOME_SQL}),
+schools AS (
+  SELECT zipcode, year, avg(score) AS school_rating_mean, max(score) AS school_rating_max,
+         CAST(count(score) AS DOUBLE) AS school_count
+  FROM ({SCHOOL_RATINGS_SQL}) WHERE zipcode IS NOT NULL GROUP BY zipcode, year
+), crime AS ({CRIME_SQL}),
+crime_agg AS (
+  SELECT zipcode, year, month,
+    CASE WHEN count(*) FILTER (kind = 'violent') > 0 THEN coalesce(sum(offenses) FILTER (kind = 'violent'), 0) END AS violent_offenses,
+    CASE WHEN count(*) FILTER (kind = 'violent') > 0 THEN coalesce(sum(clearances) FILTER (kind = 'violent'), 0) END AS violent_clearances,
+    CASE WHEN count(*) FILTER (kind = 'violent') > 0 THEN coalesce(sum(offenses_per_100k) FILTER (kind = 'violent'), 0) END AS violent_offenses_per_100k,
+    CASE WHEN count(*) FILTER (kind = 'property') > 0 THEN coalesce(sum(offenses) FILTER (kind = 'property'), 0) END AS property_offenses,
+    CASE WHEN count(*) FILTER (kind = 'property') > 0 THEN coalesce(sum(clearances) FILTER (kind = 'property'), 0) END AS property_clearances,
+    CASE WHEN count(*) FILTER (kind = 'property') > 0 THEN coalesce(sum(offenses_per_100k) FILTER (kind = 'property'), 0) END AS property_offenses_per_100k
+  FROM crime GROUP BY zipcode, year, month
+), joined AS (
+  SELECT z.zipcode, z.year, z.month, z.zhvi, s.sales_count, s.new_listings, s.inventory,
+         m.mortgage_rate, u.unemployment_rate, i.median_income, i.total_population,
+         sc.school_rating_mean, sc.school_rating_max, sc.school_count,
+         c.violent_offenses, c.violent_clearances, c.violent_offenses_per_100k,
+         c.property_offenses, c.property_clearances, c.property_offenses_per_100k
+  FROM zhvi z
+  LEFT JOIN zip_supply s USING (zipcode, year, month)
+  LEFT JOIN mortgage_rates m ON m.year = z.year AND m.month = z.month
+  LEFT JOIN unemployment u ON u.year = z.year AND u.month = z.month
+  JOIN income i ON i.zipcode = z.zipcode AND i.year = z.year
+  LEFT JOIN schools sc ON sc.zipcode = z.zipcode AND sc.year = z.year
+  LEFT JOIN crime_agg c ON c.zipcode = z.zipcode AND c.year = z.year AND c.month = z.month
+)
+SELECT zipcode, year, month, zhvi, sales_count, new_listings, inventory, mortgage_rate,
+  unemployment_rate,
+  last(median_income IGNORE NULLS) OVER w AS median_income,
+  last(total_population IGNORE NULLS) OVER w AS total_population,
+  last(school_rating_mean IGNORE NULLS) OVER w AS school_rating_mean,
+  last(school_rating_max IGNORE NULLS) OVER w AS school_rating_max,
+  last(school_count IGNORE NULLS) OVER w AS school_count,
+  violent_offenses, violent_clearances, violent_offenses_per_100k,
+  property_offenses, property_clearances, property_offenses_per_100k
+FROM joined
+WINDOW w AS (PARTITION BY zipcode ORDER BY year, month
+             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""
+
+_FILLED = ["zhvi", "sales_count", "new_listings", "inventory", "mortgage_rate",
+           "unemployment_rate", "median_income", "total_population", "school_rating_mean",
+           "school_rating_max", "school_count", "violent_offenses", "violent_clearances",
+           "violent_offenses_per_100k", "property_offenses", "property_clearances",
+           "property_offenses_per_100k"]
+
+MASTER_SQL = f"""
+WITH panel AS ({PANEL_SQL}), filled AS (
+  SELECT zipcode, year, month,
+    {", ".join(f"last({c} IGNORE NULLS) OVER w AS {c}" for c in _FILLED)}
+  FROM panel
+  WINDOW w AS (PARTITION BY zipcode ORDER BY year, month
+               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+), lagged AS (
+  SELECT *,
+    lag(zhvi, 1) OVER o AS zhvi_lag1m, lag(zhvi, 3) OVER o AS zhvi_lag3m,
+    lag(zhvi, 6) OVER o AS zhvi_lag6m,
+    violent_offenses_per_100k + property_offenses_per_100k AS total_offenses_per_100k,
+    sin(2 * pi() * month / 12) AS month_sin, cos(2 * pi() * month / 12) AS month_cos,
+    CAST(floor((month - 1) / 3) + 1 AS INT) AS quarter,
+    lead(zhvi, 3) OVER o AS target_zhvi_3m, lead(zhvi, 6) OVER o AS target_zhvi_6m
+  FROM filled WINDOW o AS (PARTITION BY zipcode ORDER BY year, month)
+)
+SELECT *, (zhvi / NULLIF(target_zhvi_3m, 0) - 1) * 100 AS target_zhvi_3m_pct,
+          (zhvi / NULLIF(target_zhvi_6m, 0) - 1) * 100 AS target_zhvi_6m_pct
+FROM lagged
+"""
