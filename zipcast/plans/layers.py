@@ -104,8 +104,10 @@ class StoredLayers:
     def table(self, name: str) -> DataFrame:
         return self._stored(name, getattr(self.data, name))
 
-    def crime_kind(self, kind: str) -> DataFrame:
-        return self.table("crime").where(F.col("kind") == kind)
+    def crime_table(self, kind: str) -> DataFrame:
+        """The stored crime_violent or crime_property table."""
+        return self._stored(f"crime_{kind}",
+                            lambda: self.table("crime").where(F.col("kind") == kind))
 
     def region_unemployment(self) -> DataFrame:
         return self.table("unemployment").where(

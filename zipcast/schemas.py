@@ -2,15 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql.types import (
-    BooleanType,
-    DoubleType,
-    IntegerType,
-    LongType,
-    StringType,
-    StructField,
-    StructType,
-)
+from pyspark.sql.types import StringType, StructField, StructType
 
 KEYS = ["zipcode", "year", "month"]
 
@@ -34,18 +26,13 @@ PROCESSED_SCHEMAS: dict[str, str] = {
     ),
 }
 
-# The processed tables that a folder of CSV exports may hold (one file each).
+PROCESSED_SCHEMAS["crime_violent"] = PROCESSED_SCHEMAS["crime"]
+PROCESSED_SCHEMAS["crime_property"] = PROCESSED_SCHEMAS["crime"]
+
+# The processed tables that a folder of CSV exports may hold, one <name>.csv each.
 CSV_MANIFEST = [
-    "zhvi",
-    "sales",
-    "rent",
-    "listings",
-    "inventory",
-    "mortgage_rates",
-    "unemployment",
-    "median_income",
-    "school_ratings",
-    "zip_supply",
+    "zhvi", "rent", "sales", "zip_supply", "mortgage_rates", "unemployment",
+    "median_income", "school_ratings", "crime_violent", "crime_property",
 ]
 
 PANEL_COLUMNS = [
@@ -90,13 +77,3 @@ AGENCY_LOOKUP_SCHEMA = StructType([
     StructField("agency_name", StringType()),
     StructField("city", StringType()),
 ])
-
-TABLE_COUNT_SCHEMA = StructType([
-    StructField("table_name", StringType(), False),
-    StructField("row_count", LongType(), False),
-    StructField("non_empty", BooleanType(), False),
-])
-
-__all__ = [
-    "BooleanType", "DoubleType", "IntegerType", "LongType", "StringType",
-]
