@@ -59,14 +59,17 @@ def build_panel(
     ``income_join="left"`` to keep them. Income, population and the school
     columns then carry forward per ZIP.
 
-    The month-only macro series are bounded by the calendar and broadcast;
-    the ZIP-level sides are left to adaptive execution, which broadcasts them
-    only when their measured size is small.
+    The value rows are hash-partitioned by ZIP once; every later join key
+    and the fill window start with the ZIP, so they reuse that partitioning
+    and only the smaller sides are shuffled to meet it. The month-only macro
+    series are bounded by the calendar and broadcast; the ZIP-level sides are
+    left to adaptive execution, which broadcasts them only when their measured
+    size is small.
     """
     macro = mortgage_rates.select("year", "month", "mortgage_rate").join(
         unemployment.select("year", "month", "unemployment_rate"), ["year", "month"], "full")
     panel = (
-        zhvi.select(*KEYS, "zhvi")
+        zhvi.select(*KEYS, "zhvi").repartition("zipcode")
         .join(zip_supply.select(*KEYS, "sales_count", "new_listings", "inventory"), KEYS, "left")
         .join(F.broadcast(macro), ["year", "month"], "left")
         .join(median_income.select("zipcode", "year", "median_income", "total_population"),

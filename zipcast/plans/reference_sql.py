@@ -260,3 +260,236 @@ SELECT *, (zhvi / NULLIF(target_zhvi_3m, 0) - 1) * 100 AS target_zhvi_3m_pct,
           (zhvi / NULLIF(target_zhvi_6m, 0) - 1) * 100 AS target_zhvi_6m_pct
 FROM lagged
 """
+
+
+def _over_master(body: str) -> str:
+    return f"WITH master AS ({MASTER_SQL})\n{body}"
+
+
+_ZIP_ORDER = "PARTITION BY zipcode ORDER BY year, month"
+
+
+def _pct(now: str, before: str) -> str:
+    return f"({now} / NULLIF({before}, 0) - 1) * 100"
+
+
+PRICE_MOMENTUM_SQL = _over_master(
+    "SELECT zipcode, year, month, "
+    + ", ".join(f"{_pct('zhvi', f'lag(zhvi, {k}) OVER w')} AS zhvi_pct_change_{k}m"
+                for k in (1, 3, 6))
+    + f" FROM master WINDOW w AS ({_ZIP_ORDER})")
+
+DRIVER_LAGS_SQL = _over_master(
+    "SELECT zipcode, year, month, "
+    + ", ".join(f"lag({c}, {k}) OVER w AS {c}_lag{k}m"
+                for c in ("inventory", "new_listings", "mortgage_rate", "unemployment_rate")
+                for k in (1, 3, 6))
+    + f" FROM master WINDOW w AS ({_ZIP_ORDER})")
+
+
+def _trailing(c: str, width: int, fn: str) -> str:
+    frame = f"({_ZIP_ORDER} ROWS BETWEEN {width} PRECEDING AND 1 PRECEDING)"
+    return f"CASE WHEN count({c}) OVER {frame} = {width} THEN {fn}({c}) OVER {frame} END"
+
+
+ROLLING_STATS_SQL = _over_master(
+    "SELECT zipcode, year, month, "
+    + ", ".join(f"{_trailing(c, w, 'avg')} AS {c}_roll{w}m_mean, "
+                f"{_trailing(c, w, 'stddev_samp')} AS {c}_roll{w}m_std"
+                for c in ("zhvi", "inventory", "new_listings", "sales_count") for w in (3, 6))
+    + " FROM master")
+
+ROLLING_MACRO_SQL = _over_master(
+    "SELECT zipcode, year, month, "
+    + ", ".join(f"{_trailing(c, 3, 'avg')} AS {c}_roll3m_mean"
+                for c in ("mortgage_rate", "unemployment_rate"))
+    + " FROM master")
+
+YEAR_OVER_YEAR_SQL = _over_master(
+    "SELECT zipcode, year, month, "
+    + ", ".join(f"{_pct(c, f'lag({c}, 12) OVER w')} AS {c}_yoy_percent"
+                for c in ("zhvi", "median_income", "unemployment_rate", "sales_count",
+                          "inventory", "new_listings"))
+    + f" FROM master WINDOW w AS ({_ZIP_ORDER})")
+
+PRICE_TO_INCOME_SQL = _over_master(
+    "SELECT zipcode, year, month, zhvi / NULLIF(median_income, 0) AS price_to_income_ratio "
+    "FROM master")
+
+_PAYMENT = ("0.8 * zhvi * (mortgage_rate / 1200) "
+            "/ NULLIF(1 - pow(1 + mortgage_rate / 1200, -360), 0)")
+MORTGAGE_AFFORDABILITY_SQL = _over_master(
+    f"SELECT zipcode, year, month, {_PAYMENT} AS monthly_payment, "
+    f"({_PAYMENT}) / NULLIF(median_income / 12, 0) AS mortgage_affordability FROM master")
+
+MONTHS_OF_SUPPLY_SQL = _over_master(
+    "SELECT zipcode, year, month, inventory / NULLIF(sales_count, 0) AS months_of_supply "
+    "FROM master")
+
+ABSORPTION_RATE_SQL = _over_master(
+    "SELECT zipcode, year, month, sales_count / NULLIF(new_listings, 0) AS absorption_rate "
+    "FROM master")
+
+PRICE_TO_CRIME_SQL = _over_master(
+    "SELECT zipcode, year, month, "
+    "zhvi / NULLIF(total_offenses_per_100k + 1, 0) AS price_to_crime, "
+    "zhvi / NULLIF(violent_offenses_per_100k + 1, 0) AS price_to_violent, "
+    "zhvi / NULLIF(property_offenses_per_100k + 1, 0) AS price_to_property FROM master")
+
+_NEWEST = "QUALIFY row_number() OVER (PARTITION BY zipcode ORDER BY year DESC, month DESC) = 1"
+
+LATEST_SNAPSHOT_SQL = _over_master(
+    "SELECT zipcode, year, month, zhvi AS current_zhvi, "
+    "struct_pack(mortgage_rate, unemployment_rate, median_income, inventory, sales_count, "
+    "new_listings) AS market_information, "
+    "struct_pack(school_rating_mean, violent_offenses_per_100k, property_offenses_per_100k) "
+    f"AS additional_factors FROM master {_NEWEST}")
+
+LOOKUP_PERIOD_SQL = _over_master(
+    "SELECT zipcode, zhvi, mortgage_rate, unemployment_rate, median_income, inventory, "
+    "sales_count, new_listings, school_rating_mean, violent_offenses_per_100k, "
+    "property_offenses_per_100k FROM master WHERE year = 2022 AND month = 6")
+
+MARKET_HISTORY_SQL = _over_master(
+    "SELECT zipcode, year, month, zhvi, zhvi_lag1m, zhvi_lag3m, zhvi_lag6m, target_zhvi_3m, "
+    "target_zhvi_6m, count(*) OVER (PARTITION BY zipcode) AS record_count "
+    "FROM master WHERE year >= 2018 ORDER BY zipcode, year, month")
+
+PRICE_HISTORY_SQL = (f"WITH zhvi AS ({ZHVI_SQL}) SELECT zipcode, year, month, zhvi FROM zhvi "
+                     "WHERE year BETWEEN 2010 AND 2024 ORDER BY zipcode, year, month")
+
+LIST_ZIPCODES_SQL = (f"WITH zhvi AS ({ZHVI_SQL}) SELECT list_sort(list(DISTINCT zipcode)) "
+                     "AS zipcodes, count(DISTINCT zipcode) AS count FROM zhvi")
+
+PROFILE_PANEL_SQL = f"""
+WITH panel AS ({PANEL_SQL})
+SELECT count(*) AS row_count, 20 AS column_count, count(DISTINCT zipcode) AS distinct_zipcodes,
+  CAST(min(year * 12 + month - 1) // 12 AS INT) AS first_year,
+  CAST(min(year * 12 + month - 1) % 12 + 1 AS INT) AS first_month,
+  CAST(max(year * 12 + month - 1) // 12 AS INT) AS last_year,
+  CAST(max(year * 12 + month - 1) % 12 + 1 AS INT) AS last_month
+FROM panel
+"""
+
+_MODEL_FEATURES = ["sales_count", "new_listings", "inventory", "unemployment_rate",
+                   "mortgage_rate", "median_income", "total_population", "zhvi_lag1m",
+                   "zhvi_lag3m", "zhvi_lag6m", "total_offenses_per_100k"]
+_SCORING = [c for c in _FILLED if c != "zhvi"] + [
+    "zhvi_lag1m", "zhvi_lag3m", "zhvi_lag6m", "total_offenses_per_100k", "month_sin",
+    "month_cos", "quarter"]
+
+
+def _all_present(cols: list[str]) -> str:
+    return " AND ".join(f"{c} IS NOT NULL" for c in cols)
+
+
+SELECT_FEATURES_SQL = _over_master(
+    f"SELECT zipcode, year, month, {', '.join(_SCORING)} FROM master "
+    f"WHERE {_all_present(_SCORING)}")
+
+
+def _model_rows(target: str) -> str:
+    return (f"SELECT '{target}' AS target, zipcode, year, month, zhvi, {target} AS label, "
+            f"CASE WHEN year < 2023 THEN 'train' ELSE 'test' END AS split, "
+            f"{', '.join(_MODEL_FEATURES)} FROM master "
+            f"WHERE {_all_present([target, *_MODEL_FEATURES])}")
+
+
+TIME_SPLIT_SQL = _over_master(
+    "SELECT target, zipcode, year, month, label, split FROM ("
+    + _model_rows("target_zhvi_3m") + " UNION ALL " + _model_rows("target_zhvi_6m") + ")")
+
+NAIVE_FORECAST_METRICS_SQL = _over_master(
+    "SELECT target, split, count(*) AS n_rows, avg(abs(label - zhvi)) AS mae, "
+    "sqrt(avg((label - zhvi) ^ 2)) AS rmse, "
+    "avg(abs(label - zhvi) / greatest(abs(label), 2.220446049250313e-16)) AS mape, "
+    "1 - avg((label - zhvi) ^ 2) / NULLIF(var_pop(label), 0) AS r2 FROM ("
+    + _model_rows("target_zhvi_3m") + " UNION ALL " + _model_rows("target_zhvi_6m")
+    + ") GROUP BY target, split")
+
+DIRECTIONAL_ACCURACY_SQL = _over_master(
+    "SELECT target, split, count(*) AS n_rows, avg(CASE WHEN sign(p) = sign(label) THEN 1.0 "
+    "ELSE 0.0 END) AS directional_accuracy FROM ("
+    + " UNION ALL ".join(
+        f"SELECT target, split, label, (zhvi_lag{h}m / NULLIF(zhvi, 0) - 1) * 100 AS p "
+        f"FROM ({_model_rows(f'target_zhvi_{h}m_pct')})" for h in (3, 6))
+    + ") WHERE p IS NOT NULL GROUP BY target, split")
+
+PREVIEW_TRAINING_ROWS_SQL = _over_master(
+    f"SELECT zipcode, year, month, {', '.join(_MODEL_FEATURES)} FROM ("
+    + _model_rows("target_zhvi_6m") + ") WHERE split = 'train' "
+    "ORDER BY zipcode, year, month LIMIT 5")
+
+EXPANDING_FOLDS_SQL = _over_master(
+    "SELECT fold, year, month, role FROM ("
+    "SELECT f.fold, u.year, u.month, CASE "
+    "WHEN u.unit BETWEEN u.n - (4 - f.fold) * (u.n // 4) + 1 AND u.n - (3 - f.fold) * (u.n // 4) "
+    "THEN 'test' WHEN u.unit <= u.n - (4 - f.fold) * (u.n // 4) THEN 'train' END AS role "
+    "FROM (SELECT year, month, row_number() OVER (ORDER BY year, month) AS unit, "
+    "count(*) OVER () AS n FROM (SELECT DISTINCT year, month FROM ("
+    + _model_rows("target_zhvi_3m") + ") WHERE split = 'train')) u, "
+    "(SELECT CAST(unnest(range(1, 4)) AS INT) AS fold) f) WHERE role IS NOT NULL")
+
+ZIP_MARKET_SCORECARD_SQL = _over_master(
+    "SELECT zipcode, year, month, zhvi, zhvi_pct_change_6m, zhvi_yoy_percent, "
+    "price_to_income_ratio, mortgage_affordability, months_of_supply, absorption_rate FROM ("
+    f"SELECT zipcode, year, month, zhvi, {_pct('zhvi', 'lag(zhvi, 6) OVER w')} AS zhvi_pct_change_6m, "
+    f"{_pct('zhvi', 'lag(zhvi, 12) OVER w')} AS zhvi_yoy_percent, "
+    "zhvi / NULLIF(median_income, 0) AS price_to_income_ratio, "
+    f"({_PAYMENT}) / NULLIF(median_income / 12, 0) AS mortgage_affordability, "
+    "inventory / NULLIF(sales_count, 0) AS months_of_supply, "
+    "sales_count / NULLIF(new_listings, 0) AS absorption_rate "
+    f"FROM master WINDOW w AS ({_ZIP_ORDER})) {_NEWEST}")
+
+TOP_PRICE_MOMENTUM_SQL = _over_master(
+    "SELECT CAST(row_number() OVER (ORDER BY zhvi_pct_change_6m DESC, zipcode) AS INT) AS rank, "
+    "zipcode, year, month, zhvi, zhvi_pct_change_6m FROM ("
+    f"SELECT zipcode, year, month, zhvi, {_pct('zhvi', 'lag(zhvi, 6) OVER w')} "
+    f"AS zhvi_pct_change_6m FROM master WINDOW w AS ({_ZIP_ORDER}) {_NEWEST}) "
+    "WHERE zhvi_pct_change_6m IS NOT NULL ORDER BY rank LIMIT 10")
+
+SCAN_COUNTY_CROSSWALK_SQL = ("SELECT DISTINCT zcta5 AS zipcode FROM zip_geo "
+                             "WHERE county_geoid = '48001' AND zcta5 IS NOT NULL")
+SCAN_LOOKUP_SQL = "SELECT agency, agency_name, city FROM agency_cities"
+AGENCY_ZIP_BRIDGE_SQL = ("SELECT DISTINCT z.zcta5 AS zipcode, a.agency FROM zip_geo z "
+                         "LEFT JOIN agency_cities a ON z.city = a.city WHERE z.zcta5 IS NOT NULL")
+
+UNPIVOT_SERIES_SQL = """
+SELECT region_id, region_name,
+       make_date(CAST(substr(col, 3, 4) AS INT), CAST(substr(col, 8, 2) AS INT),
+                 CAST(substr(col, 11, 2) AS INT)) AS date,
+       CASE WHEN isnan(v) THEN NULL ELSE v END AS value
+FROM (UNPIVOT (SELECT region_id, region_name, coalesce(COLUMNS('^m_'), 'nan'::DOUBLE)
+               FROM home_values) ON COLUMNS('^m_') INTO NAME col VALUE v)
+"""
+
+_NUM = "CASE WHEN isnan(TRY_CAST({c} AS DOUBLE)) THEN NULL ELSE TRY_CAST({c} AS DOUBLE) END"
+SCAN_RATE_SHEET_SQL = (
+    "SELECT CAST(c0 AS DATE) AS week, "
+    + ", ".join(f"{_NUM.format(c=f'c{i + 1}')} AS {n}" for i, n in enumerate(
+        ["rate_30yr", "fees_30yr", "rate_15yr", "fees_15yr", "rate_arm", "fees_arm",
+         "margin_arm", "spread_30yr_arm"]))
+    + " FROM rate_sheet WHERE regexp_full_match(c0, '[0-9]{4}-[0-9]{2}-[0-9]{2}') "
+    "AND TRY_CAST(c0 AS DATE) IS NOT NULL")
+
+FLATTEN_LABOR_SERIES_SQL = (f"SELECT payload_id, county_geoid, year, month, unemployment_rate "
+                            f"FROM ({LABOR_ENTRIES_SQL})")
+FLATTEN_CENSUS_TABLE_SQL = (f"SELECT payload_id, year, zipcode, median_income, total_population "
+                            f"FROM ({CENSUS_ROWS_SQL})")
+FLATTEN_CRIME_SUMMARY_SQL = (
+    "SELECT payload_id, agency, offense, year, month, offenses_per_100k, offenses, clearances, "
+    f"population FROM ({CRIME_FLAT_SQL})")
+
+CONFORM_SCHOOL_RATINGS_SQL = """
+SELECT replace(campus_number, chr(10), ' ') AS campus_id,
+       replace(district_name, chr(10), ' ') AS district,
+       replace(CASE WHEN rating_year = 2018 THEN substr(region_name, 12)
+                    ELSE substr(region_name, 11) END, chr(10), ' ') AS region,
+       replace(county_name, chr(10), ' ') AS county,
+       replace(overall_score, chr(10), ' ') AS score, CAST(rating_year AS INT) AS year
+FROM school_ratings WHERE rating_year IN (2018, 2019) OR rating_year >= 2022
+"""
+
+SCAN_CAMPUS_DIRECTORY_SQL = ("SELECT substr(school_number, 2) AS campus_id, "
+                             "CAST(vintage_year AS INT) AS year, school_name AS campus, "
+                             "school_zip FROM campus_directory")
