@@ -111,3 +111,19 @@ def test_missing_years_resume_without_doubling(spark, tiny, scratch_dir):
     second = jobs.load_missing_years(spark, tiny, store)
     assert same(second, full)
     assert sorted(os.listdir(store)) == before
+
+
+def test_declare_and_write_tables(spark, scratch_dir):
+    from zipcast.plans.storage import create_tables, write_table
+    from zipcast.schemas import PROCESSED_SCHEMAS
+
+    root = os.path.join(scratch_dir, "db")
+    assert set(create_tables(spark, root, PROCESSED_SCHEMAS)) == set(PROCESSED_SCHEMAS)
+    assert create_tables(spark, root, PROCESSED_SCHEMAS) == []
+    path = os.path.join(root, "zhvi")
+    rows = spark.createDataFrame([("501", 2020, 1, 1.0)],
+                                 "zipcode string, year int, month int, zhvi double")
+    assert write_table(rows, path)
+    assert not write_table(rows.limit(0), path)
+    assert [tuple(r) for r in spark.read.parquet(path).collect()] == [("00501", 2020, 1, 1.0)]
+    assert spark.read.parquet(os.path.join(root, "master")).columns[-1] == "target_zhvi_6m_pct"

@@ -57,8 +57,3 @@ def month_of_index(idx: Column) -> Column:
 
 def year_of_index(idx: Column) -> Column:
     return F.floor(idx / F.lit(12)).cast("int")
-
-
-def round_half_away(c: str | Column, places: int) -> Column:
-    """Round half away from zero (Spark's ``round`` uses HALF_UP on decimals)."""
-    return F.round(col_(c), places)

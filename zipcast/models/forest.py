@@ -45,15 +45,21 @@ class ForestSettings:
         return MLLIB_DEPTH_LIMIT if self.max_depth is None else self.max_depth
 
 
+MIN_ROWS_PER_PARTITION = 4096
+
+
 def training_frame(rows: DataFrame, features: list[str]) -> DataFrame:
     """Training rows in a fixed layout, so the same input and seed give the same forest.
 
-    Bagging draws per partition, so rows are hash-partitioned by ZIP into a
-    fixed number of partitions and sorted within each one. The best-split
-    search of each pass runs per partition of node histograms, so the
-    partition count follows the session's shuffle parallelism.
+    Each pass of tree growing ships one dense histogram per open node from
+    every partition, so the shuffle grows with the partition count: inputs
+    get one partition per ``MIN_ROWS_PER_PARTITION`` rows, at most one per
+    core. Bagging draws
+    per partition, so rows are hash-partitioned by ZIP and sorted within each
+    partition.
     """
-    parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions", "8"))
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    parts = max(1, min(cores, -(-rows.count() // MIN_ROWS_PER_PARTITION)))
     return rows.select(*KEYS, *features, "label").repartition(parts, "zipcode") \
         .sortWithinPartitions(*KEYS)
 
@@ -123,7 +129,14 @@ def feature_importances(model: PipelineModel) -> list[tuple[str, float]]:
 
 
 class ModelStore:
-    """Saved models, one folder per name under a root folder."""
+    """Saved models, one folder per name under a root folder.
+
+    Loaded models are kept for the life of the process, keyed by path and the
+    save time of their metadata, so jobs that score with the same model load
+    it once; saving again changes the save time and so reloads.
+    """
+
+    _loaded: dict[str, tuple[int, PipelineModel]] = {}
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -138,11 +151,22 @@ class ModelStore:
     def exists(self, name: str) -> bool:
         return path_exists(self.spark, f"{self.path(name)}/metadata")
 
+    def _saved_at(self, name: str) -> int:
+        jvm = self.spark.sparkContext._jvm
+        meta = jvm.org.apache.hadoop.fs.Path(f"{self.path(name)}/metadata/_SUCCESS")
+        fs = meta.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        return int(fs.getFileStatus(meta).getModificationTime())
+
     def load(self, name: str) -> PipelineModel | None:
         """The saved model, or None when there is none."""
         if not self.exists(name):
             return None
-        return PipelineModel.load(self.path(name))
+        path, stamp = self.path(name), self._saved_at(name)
+        cached = self._loaded.get(path)
+        if cached is None or cached[0] != stamp:
+            cached = (stamp, PipelineModel.load(path))
+            self._loaded[path] = cached
+        return cached[1]
 
 
 def settings_row(settings: ForestSettings) -> dict:

@@ -178,3 +178,33 @@ def append_missing_partitions(
         *[f"{root}/{partition_col}={v}" for v in sorted(set(candidates) | stored)
           if is_committed(spark, f"{root}/{partition_col}={v}")]
     ) if (set(candidates) | stored) else None
+
+
+def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> bool:
+    """Replace (``overwrite``) or ``append`` a stored table.
+
+    ZIP text is padded to five characters; an empty input leaves the stored
+    table untouched. Returns whether anything was written.
+    """
+    from zipcast.functions.columns import normalize_zip
+
+    if df.isEmpty():
+        return False
+    if "zipcode" in df.columns:
+        df = df.withColumn("zipcode", normalize_zip("zipcode"))
+    df.write.mode(mode).parquet(path)
+    return True
+
+
+def create_tables(spark: SparkSession, root: str, schemas: dict[str, str]) -> list[str]:
+    """Declare each table as an empty Parquet table unless it already exists.
+
+    Safe to repeat; returns the names it created.
+    """
+    created = []
+    for name, ddl in schemas.items():
+        path = f"{root.rstrip('/')}/{name}"
+        if not is_committed(spark, path):
+            spark.createDataFrame([], ddl).write.mode("overwrite").parquet(path)
+            created.append(name)
+    return created

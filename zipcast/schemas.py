@@ -50,6 +50,10 @@ MASTER_EXTRA = [
 ]
 MASTER_COLUMNS = PANEL_COLUMNS + MASTER_EXTRA
 
+PROCESSED_SCHEMAS["master"] = ", ".join(
+    f"{c} {'string' if c == 'zipcode' else 'int' if c in ('year', 'month', 'quarter') else 'double'}"
+    for c in MASTER_COLUMNS)
+
 LEVEL_TARGETS = ["target_zhvi_3m", "target_zhvi_6m"]
 PCT_TARGETS = ["target_zhvi_3m_pct", "target_zhvi_6m_pct"]
 TARGETS = LEVEL_TARGETS + PCT_TARGETS

@@ -30,16 +30,18 @@ def work_dir(spark: SparkSession) -> str:
     """Root folder for tables, models and stream progress written by jobs.
 
     It is the shared folder the cluster names in ``spark.checkpoint.dir``.
-    Only when that is unset (a local session, a test) a fresh local folder is
-    taken and registered as the session's checkpoint folder, so later calls
-    agree.
+    Only a local session without one (a laptop, a test) gets a fresh local
+    folder, registered as the session's checkpoint folder so later calls
+    agree; a cluster session without one is an error, since a machine-local
+    folder is not visible to the executors.
     """
-    root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    root = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="zipcast-"))
-        root = spark.sparkContext.getCheckpointDir()
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="zipcast-"))
+        root = sc.getCheckpointDir()
     return root.rstrip("/")
 
 
