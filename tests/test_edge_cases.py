@@ -230,3 +230,29 @@ def test_candidate_draw_is_distinct_and_seeded():
         assert trees in LEVEL_GRID["num_trees"] and depth in LEVEL_GRID["max_depth"]
         assert split in LEVEL_GRID["min_rows_split"] and leaf in LEVEL_GRID["min_rows_leaf"]
         assert feats in LEVEL_GRID["features_per_split"]
+
+
+def test_fill_never_crosses_zips(spark):
+    df = spark.createDataFrame(
+        [("00001", 2020, 1, 5.0), ("00002", 2020, 1, None), ("00002", 2020, 2, 7.0)],
+        "zipcode string, year int, month int, zhvi double")
+    out = {(r.zipcode, r.month): r.zhvi for r in features.forward_fill(df).collect()}
+    assert out[("00002", 1)] is None and out[("00002", 2)] == 7.0
+
+
+def test_later_months_do_not_change_earlier_features(spark):
+    base = [("00001", 2020, m, 100.0 + m, 10.0 * m, 5.0, 3.0, 4.0) for m in range(1, 13)]
+    schema = ("zipcode string, year int, month int, zhvi double, inventory double, "
+              "new_listings double, mortgage_rate double, unemployment_rate double")
+    changed = base[:-1] + [base[-1][:3] + (999.0, 0.0, 0.0, 0.0, 0.0)]
+
+    def history(data):
+        df = spark.createDataFrame(data, schema).withColumn("sales_count", F.lit(2.0))
+        mom = features.price_momentum(df)
+        roll = features.rolling_stats(df)
+        lags = features.driver_lags(df)
+        joined = mom.join(roll, ["zipcode", "year", "month"]).join(
+            lags, ["zipcode", "year", "month"])
+        return {r.month: tuple(r) for r in joined.where(F.col("month") < 12).collect()}
+
+    assert history(base) == history(changed)

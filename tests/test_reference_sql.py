@@ -54,7 +54,7 @@ JOB_CASES = [
     "expanding_folds", "zip_market_scorecard", "top_price_momentum", "scan_county_crosswalk",
     "scan_lookup", "agency_zip_bridge", "unpivot_series", "scan_rate_sheet",
     "flatten_labor_series", "flatten_census_table", "flatten_crime_summary",
-    "conform_school_ratings", "scan_campus_directory",
+    "conform_school_ratings", "scan_campus_directory", "rent_yield",
 ]
 
 

@@ -9,7 +9,7 @@ data never passes through the driver.
 from __future__ import annotations
 
 import math
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
@@ -131,12 +131,13 @@ def feature_importances(model: PipelineModel) -> list[tuple[str, float]]:
 class ModelStore:
     """Saved models, one folder per name under a root folder.
 
-    Loaded models are kept for the life of the process, keyed by path and the
-    save time of their metadata, so jobs that score with the same model load
-    it once; saving again changes the save time and so reloads.
+    Loaded models are kept for the life of the Spark application, keyed by
+    path and the save time of their metadata, so jobs that score with the
+    same model load it once; saving again changes the save time and so
+    reloads.
     """
 
-    _loaded: dict[str, tuple[int, PipelineModel]] = {}
+    _loaded: dict[tuple[str, str], tuple[int, PipelineModel]] = {}
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -162,12 +163,10 @@ class ModelStore:
         if not self.exists(name):
             return None
         path, stamp = self.path(name), self._saved_at(name)
-        cached = self._loaded.get(path)
+        key = (self.spark.sparkContext.applicationId, path)
+        cached = self._loaded.get(key)
         if cached is None or cached[0] != stamp:
             cached = (stamp, PipelineModel.load(path))
-            self._loaded[path] = cached
+            self._loaded[key] = cached
         return cached[1]
 
-
-def settings_row(settings: ForestSettings) -> dict:
-    return asdict(settings)

@@ -151,3 +151,15 @@ def top_price_momentum(master: DataFrame, n: int = 10) -> DataFrame:
         .where(F.col("zhvi_pct_change_6m").isNotNull())
     return top_n(newest, [F.col("zhvi_pct_change_6m").desc(), F.col("zipcode").asc()], n) \
         .select("rank", *KEYS, "zhvi", "zhvi_pct_change_6m")
+
+
+def rent_yield(rent: DataFrame, zhvi: DataFrame) -> DataFrame:
+    """Gross rental yield: twelve months of rent as a percent of the home value.
+
+    One row per ZIP-month present in both processed tables; null when either
+    value is missing or the value is 0. Both sides are keyed by
+    (zipcode, year, month), so this is one equi-join.
+    """
+    both = rent.select(*KEYS, "rent").join(zhvi.select(*KEYS, "zhvi"), KEYS)
+    return both.select(*KEYS, "rent", "zhvi",
+                       (safe_ratio(F.col("rent") * 12, "zhvi") * 100).alias("gross_yield_pct"))

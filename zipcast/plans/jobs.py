@@ -19,7 +19,7 @@ from zipcast.models.forest import ForestSettings, ModelStore
 from zipcast.operators import features, market, profile
 from zipcast.plans.layers import StoredLayers
 from zipcast.plans.storage import append_missing_partitions, materialize
-from zipcast.schemas import LEVEL_TARGETS
+from zipcast.schemas import LEVEL_TARGETS, PROCESSED_SCHEMAS
 from zipcast.session import fingerprint, work_dir
 from zipcast.sources import lookups, payloads, rates, schools, tracker, wide
 from zipcast.sources.raw import read_raw, table_path
@@ -240,6 +240,12 @@ def top_price_momentum(spark: SparkSession, base: str) -> DataFrame:
     return market.top_price_momentum(master_of(spark, base))
 
 
+def rent_yield(spark: SparkSession, base: str) -> DataFrame:
+    """Annual rent as a percent of home value per ZIP and month."""
+    stored = layers(spark, base)
+    return market.rent_yield(stored.table("rent"), stored.table("zhvi"))
+
+
 # -- model inputs and baselines ------------------------------------------------------
 
 def select_features(spark: SparkSession, base: str) -> DataFrame:
@@ -379,16 +385,11 @@ def load_missing_years(spark: SparkSession, base: str, store: str | None = None)
 
     out = append_missing_partitions(spark, path, "year", years, build)
     if out is None:
-        return spark.createDataFrame([], payloads_crime_schema())
+        return spark.createDataFrame([], PROCESSED_SCHEMAS["crime"])
     return out.select("kind", "zipcode", "agency", F.col("year").cast("int"), "month",
                       "offenses_per_100k", "offenses", "clearances")
 
 
-def payloads_crime_schema() -> str:
-    return ("kind string, zipcode string, agency string, year int, month int, "
-            "offenses_per_100k double, offenses double, clearances double")
-
-
 def persist_layers(spark: SparkSession, base: str) -> DataFrame:
     """Save the processed layer and master, read them back and compare."""
     from zipcast.plans.persist import persist_and_check

@@ -493,3 +493,8 @@ FROM school_ratings WHERE rating_year IN (2018, 2019) OR rating_year >= 2022
 SCAN_CAMPUS_DIRECTORY_SQL = ("SELECT substr(school_number, 2) AS campus_id, "
                              "CAST(vintage_year AS INT) AS year, school_name AS campus, "
                              "school_zip FROM campus_directory")
+
+RENT_YIELD_SQL = (
+    f"WITH rent AS ({RENT_SQL}), zhvi AS ({ZHVI_SQL}) "
+    "SELECT zipcode, year, month, rent, zhvi, rent * 12 / NULLIF(zhvi, 0) * 100 AS gross_yield_pct "
+    "FROM rent JOIN zhvi USING (zipcode, year, month)")

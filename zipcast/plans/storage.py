@@ -37,34 +37,6 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(jpath) if s.isDirectory()]
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file (a pointer or marker) atomically enough for one writer."""
-    fs, jpath = _fs(spark, path)
-    out = fs.create(jpath, True)
-    try:
-        out.write(bytearray(text.encode()))
-    finally:
-        out.close()
-
-
-def read_text(spark: SparkSession, path: str) -> str | None:
-    fs, jpath = _fs(spark, path)
-    if not fs.exists(jpath):
-        return None
-    stream = fs.open(jpath)
-    try:
-        reader = spark.sparkContext._jvm.java.io.BufferedReader(
-            spark.sparkContext._jvm.java.io.InputStreamReader(stream))
-        lines = []
-        line = reader.readLine()
-        while line is not None:
-            lines.append(line)
-            line = reader.readLine()
-        return "\n".join(lines)
-    finally:
-        stream.close()
-
-
 def materialize(spark: SparkSession, path: str, build: Callable[[], DataFrame],
                 partition_by: list[str] | None = None) -> DataFrame:
     """Read the table at ``path``, writing it from ``build()`` first if it is not committed.
@@ -165,6 +137,7 @@ def append_missing_partitions(
     A partition folder without its own commit marker (a write that stopped
     midway) counts as absent and is rewritten whole; a stored partition is
     never touched, even when incomplete. A repeated run writes nothing.
+    Returns the stored table, or None when it has no partitions.
     """
     root = path.rstrip("/")
     stored = set()
@@ -174,10 +147,11 @@ def append_missing_partitions(
     for value in sorted(set(candidates) - stored):
         part = build([value]).drop(partition_col)
         part.write.mode("overwrite").parquet(f"{root}/{partition_col}={value}")
-    return spark.read.option("basePath", root).parquet(
-        *[f"{root}/{partition_col}={v}" for v in sorted(set(candidates) | stored)
-          if is_committed(spark, f"{root}/{partition_col}={v}")]
-    ) if (set(candidates) | stored) else None
+        stored.add(value)
+    if not stored:
+        return None
+    paths = [f"{root}/{partition_col}={v}" for v in sorted(stored)]
+    return spark.read.option("basePath", root).parquet(*paths)
 
 
 def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> bool:
