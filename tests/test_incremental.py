@@ -120,10 +120,13 @@ def test_declare_and_write_tables(spark, scratch_dir):
     root = os.path.join(scratch_dir, "db")
     assert set(create_tables(spark, root, PROCESSED_SCHEMAS)) == set(PROCESSED_SCHEMAS)
     assert create_tables(spark, root, PROCESSED_SCHEMAS) == []
-    path = os.path.join(root, "zhvi")
+    table = VersionedTable(spark, os.path.join(root, "zhvi"))
     rows = spark.createDataFrame([("501", 2020, 1, 1.0)],
                                  "zipcode string, year int, month int, zhvi double")
-    assert write_table(rows, path)
-    assert not write_table(rows.limit(0), path)
-    assert [tuple(r) for r in spark.read.parquet(path).collect()] == [("00501", 2020, 1, 1.0)]
-    assert spark.read.parquet(os.path.join(root, "master")).columns[-1] == "target_zhvi_6m_pct"
+    assert write_table(rows, table)
+    assert not write_table(rows.limit(0), table)
+    assert [tuple(r) for r in table.read().collect()] == [("00501", 2020, 1, 1.0)]
+    assert write_table(rows, table, "append")
+    assert table.read().count() == 2
+    master = VersionedTable(spark, os.path.join(root, "master")).read()
+    assert master.columns[-1] == "target_zhvi_6m_pct" and master.count() == 0

@@ -84,9 +84,9 @@ def test_run_log_appends(fitted, scratch_dir):
                                            training.feature_importance(master, models), run_id)
         assert training.append_run_log(entries, log, run_id).count() == 30
     spark = master.sparkSession
-    assert spark.read.parquet(log).count() == 60
+    assert training.read_run_log(spark, log).count() == 60
     training.clear_run_log(spark, log)
-    assert spark.read.parquet(log).count() == 0
+    assert training.read_run_log(spark, log).count() == 0
 
 
 def test_baselines_are_finite(spark, small):

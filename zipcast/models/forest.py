@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zipcast.models.split import complete
-from zipcast.plans.storage import path_exists
+from zipcast.plans.storage import is_committed, list_dirs, modified_at, new_attempt
 from zipcast.schemas import KEYS, MODEL_FEATURES
 
 MLLIB_DEPTH_LIMIT = 30  # deepest tree MLlib grows; stands in for "unlimited"
@@ -131,42 +131,47 @@ def feature_importances(model: PipelineModel) -> list[tuple[str, float]]:
 class ModelStore:
     """Saved models, one folder per name under a root folder.
 
-    Loaded models are kept for the life of the Spark application, keyed by
-    path and the save time of their metadata, so jobs that score with the
-    same model load it once; saving again changes the save time and so
-    reloads.
+    Every save goes to a new attempt folder and is marked complete only after
+    the whole pipeline is written; loading takes the latest complete save,
+    so nothing is ever overwritten. Loaded models are kept for the life of
+    the Spark application, so jobs that score with the same model load it
+    once.
     """
 
-    _loaded: dict[tuple[str, str], tuple[int, PipelineModel]] = {}
+    _loaded: dict[tuple[str, str], PipelineModel] = {}
+    DONE = "_complete"
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def path(self, name: str) -> str:
+    def folder(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def save(self, model: PipelineModel, name: str) -> None:
-        model.write().overwrite().save(self.path(name))
+    def save(self, model: PipelineModel, name: str) -> str:
+        path = new_attempt(self.folder(name))
+        model.save(path)
+        self.spark.range(1).write.parquet(f"{path}/{self.DONE}")
+        return path
+
+    def latest(self, name: str) -> str | None:
+        """The newest complete save of ``name``, or None."""
+        done = []
+        for child in list_dirs(self.spark, self.folder(name)):
+            path = f"{self.folder(name)}/{child}"
+            if child.startswith("attempt=") and is_committed(self.spark, f"{path}/{self.DONE}"):
+                done.append((modified_at(self.spark, f"{path}/{self.DONE}/_SUCCESS"), path))
+        return max(done)[1] if done else None
 
     def exists(self, name: str) -> bool:
-        return path_exists(self.spark, f"{self.path(name)}/metadata")
-
-    def _saved_at(self, name: str) -> int:
-        jvm = self.spark.sparkContext._jvm
-        meta = jvm.org.apache.hadoop.fs.Path(f"{self.path(name)}/metadata/_SUCCESS")
-        fs = meta.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return int(fs.getFileStatus(meta).getModificationTime())
+        return self.latest(name) is not None
 
     def load(self, name: str) -> PipelineModel | None:
-        """The saved model, or None when there is none."""
-        if not self.exists(name):
+        """The latest saved model, or None when there is none."""
+        path = self.latest(name)
+        if path is None:
             return None
-        path, stamp = self.path(name), self._saved_at(name)
         key = (self.spark.sparkContext.applicationId, path)
-        cached = self._loaded.get(key)
-        if cached is None or cached[0] != stamp:
-            cached = (stamp, PipelineModel.load(path))
-            self._loaded[key] = cached
-        return cached[1]
-
+        if key not in self._loaded:
+            self._loaded[key] = PipelineModel.load(path)
+        return self._loaded[key]

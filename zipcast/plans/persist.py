@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from zipcast.operators.features import build_master
 from zipcast.plans.layers import StoredLayers
+from zipcast.plans.storage import write_attempt
 
 PERSISTED = ["zhvi", "zip_supply", "mortgage_rates", "unemployment", "median_income",
              "school_ratings", "crime"]
@@ -40,16 +41,14 @@ def persist_and_check(stored: StoredLayers) -> DataFrame:
     is written for it.
     """
     spark = stored.spark
-    root = f"{stored.root}/persisted"
+    root = f"{stored.root}/persisted"  # each run saves into new attempt folders
     computed = {name: getattr(stored.data, name)() for name in PERSISTED}
     computed["master"] = build_master(stored.panel())
     if computed["master"].isEmpty():
         raise ValueError("master has no rows; it is not saved")
     rows = []
     for name, df in computed.items():
-        path = f"{root}/{name}"
-        df.write.mode("overwrite").parquet(path)
-        back = spark.read.parquet(path)
+        back = spark.read.parquet(write_attempt(df, f"{root}/{name}"))
         rows.append((name, back.count(), same_rows(df, back)))
     return spark.createDataFrame(rows, "table_name string, row_count bigint, same boolean")
 

@@ -1,13 +1,17 @@
 """Stored tables: write-once results, versioned tables, appends and upserts.
 
-Paths go through Hadoop's FileSystem API, so the same code works on a local
-disk and on the shared storage of a cluster. A table counts as written only
-when Spark's ``_SUCCESS`` marker exists, so a job lost mid-write is redone.
+Nothing here deletes or overwrites files. Every write goes to a new
+``attempt=<id>`` folder and counts only once Spark has committed it (its
+``_SUCCESS`` marker exists), so a job lost mid-write is simply written again
+next to the partial attempt, and readers never see half a table. Paths go
+through Hadoop's FileSystem API, so the same code works on a local disk and
+on the shared storage of a cluster.
 """
 
 from __future__ import annotations
 
 import re
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +29,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def modified_at(spark: SparkSession, path: str) -> int:
+    fs, jpath = _fs(spark, path)
+    return int(fs.getFileStatus(jpath).getModificationTime())
+
+
 def is_committed(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
 
@@ -34,32 +43,53 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     fs, jpath = _fs(spark, path)
     if not fs.exists(jpath):
         return []
-    return [s.getPath().getName() for s in fs.listStatus(jpath) if s.isDirectory()]
+    return sorted(s.getPath().getName() for s in fs.listStatus(jpath) if s.isDirectory())
+
+
+def new_attempt(folder: str) -> str:
+    """A fresh attempt folder under ``folder`` (the id always starts with a letter)."""
+    return f"{folder.rstrip('/')}/attempt=a{uuid.uuid4().hex[:16]}"
+
+
+def committed_attempt(spark: SparkSession, folder: str) -> str | None:
+    """The first committed attempt under ``folder``, or None."""
+    for name in list_dirs(spark, folder):
+        path = f"{folder.rstrip('/')}/{name}"
+        if name.startswith("attempt=") and is_committed(spark, path):
+            return path
+    return None
 
 
-def materialize(spark: SparkSession, path: str, build: Callable[[], DataFrame],
-                partition_by: list[str] | None = None) -> DataFrame:
-    """Read the table at ``path``, writing it from ``build()`` first if it is not committed.
+def write_attempt(df: DataFrame, folder: str, partition_by: list[str] | None = None) -> str:
+    """Write ``df`` as a new attempt under ``folder``; returns the attempt path."""
+    path = new_attempt(folder)
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    return path
+
+
+def materialize(spark: SparkSession, path: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """The table stored under ``path``, writing it from ``build()`` first if needed.
 
     Reading back the written table cuts the lineage, so later jobs start from
     stored files instead of recomputing the plan.
     """
-    if not is_committed(spark, path):
-        writer = build().write.mode("overwrite")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
-    return spark.read.parquet(path)
+    found = committed_attempt(spark, path)
+    if found is None:
+        found = write_attempt(build(), path)
+    return spark.read.parquet(found)
 
 
 class VersionedTable:
-    """A table whose every change is written to a new version folder.
+    """A table whose every change is written as a new version folder.
 
-    ``root/v=000000000001`` ... each complete version carries ``_SUCCESS``;
-    the current one is the highest committed version. A new version is
-    written next to the old one and only then becomes current, so the input
-    of a merge is never overwritten while it is read. Writing the same
-    version number again (a replayed batch) replaces only that version.
+    ``root/v=000000000001/attempt=...``; a version counts once one of its
+    attempts is committed, and the current version is the highest such. A
+    new version is written next to the old one and only then becomes
+    current, so a merge never overwrites its own input. Writing a version
+    that is already committed (a replayed batch) does nothing.
     """
 
     VERSION = re.compile(r"^v=(\d+)$")
@@ -68,14 +98,17 @@ class VersionedTable:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def version_path(self, version: int) -> str:
+    def version_folder(self, version: int) -> str:
         return f"{self.root}/v={version:012d}"
 
+    def version_path(self, version: int) -> str | None:
+        return committed_attempt(self.spark, self.version_folder(version))
+
     def versions(self) -> list[int]:
         found = []
         for name in list_dirs(self.spark, self.root):
             m = self.VERSION.match(name)
-            if m and is_committed(self.spark, f"{self.root}/{name}"):
+            if m and self.version_path(int(m[1])) is not None:
                 found.append(int(m[1]))
         return sorted(found)
 
@@ -83,19 +116,22 @@ class VersionedTable:
         v = self.versions()
         return v[-1] if v else None
 
+    def read_version(self, version: int) -> DataFrame:
+        return self.spark.read.parquet(self.version_path(version))
+
     def read(self, schema: str | None = None) -> DataFrame | None:
+        """The current version; an empty table of ``schema`` (or None) when there is none."""
         v = self.current_version()
         if v is None:
-            if schema is None:
-                return None
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.parquet(self.version_path(v))
+            return None if schema is None else self.spark.createDataFrame([], schema)
+        return self.read_version(v)
 
     def write(self, df: DataFrame, version: int | None = None) -> int:
         if version is None:
             current = self.current_version()
             version = 1 if current is None else current + 1
-        df.write.mode("overwrite").parquet(self.version_path(version))
+        if self.version_path(version) is None:
+            write_attempt(df, self.version_folder(version))
         return version
 
 
@@ -121,8 +157,7 @@ def upsert(table: VersionedTable, batch: DataFrame, keys: list[str]) -> DataFram
     else:
         kept = current.join(batch.select(*keys), keys, "left_anti")
         merged = kept.unionByName(batch.select(*current.columns))
-    version = table.write(merged)
-    return table.spark.read.parquet(table.version_path(version))
+    return table.read_version(table.write(merged))
 
 
 def append_missing_partitions(
@@ -131,31 +166,37 @@ def append_missing_partitions(
     partition_col: str,
     candidates: list[int],
     build: Callable[[list[int]], DataFrame],
-) -> DataFrame:
+) -> DataFrame | None:
     """Append one partition per candidate value that holds no stored rows yet.
 
-    A partition folder without its own commit marker (a write that stopped
-    midway) counts as absent and is rewritten whole; a stored partition is
-    never touched, even when incomplete. A repeated run writes nothing.
-    Returns the stored table, or None when it has no partitions.
+    ``path/<col>=<value>/attempt=...``: a partition without a committed
+    attempt (a write that stopped midway) counts as absent and is written
+    again; a stored partition is never touched, even when incomplete. A
+    repeated run writes nothing. Returns the stored table, or None when it
+    has no partitions.
     """
     root = path.rstrip("/")
-    stored = set()
-    for name in list_dirs(spark, root):
-        if name.startswith(f"{partition_col}=") and is_committed(spark, f"{root}/{name}"):
-            stored.add(int(name.split("=", 1)[1]))
-    for value in sorted(set(candidates) - stored):
-        part = build([value]).drop(partition_col)
-        part.write.mode("overwrite").parquet(f"{root}/{partition_col}={value}")
-        stored.add(value)
-    if not stored:
+
+    def stored() -> dict[int, str]:
+        found = {}
+        for name in list_dirs(spark, root):
+            if name.startswith(f"{partition_col}="):
+                attempt = committed_attempt(spark, f"{root}/{name}")
+                if attempt is not None:
+                    found[int(name.split("=", 1)[1])] = attempt
+        return found
+
+    for value in sorted(set(candidates) - set(stored())):
+        write_attempt(build([value]).drop(partition_col), f"{root}/{partition_col}={value}")
+    attempts = stored()
+    if not attempts:
         return None
-    paths = [f"{root}/{partition_col}={v}" for v in sorted(stored)]
-    return spark.read.option("basePath", root).parquet(*paths)
+    table = spark.read.option("basePath", root).parquet(*[attempts[v] for v in sorted(attempts)])
+    return table.drop("attempt")
 
 
-def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> bool:
-    """Replace (``overwrite``) or ``append`` a stored table.
+def write_table(df: DataFrame, table: VersionedTable, mode: str = "overwrite") -> bool:
+    """Replace (``overwrite``) or ``append`` to a stored table, as a new version.
 
     ZIP text is padded to five characters; an empty input leaves the stored
     table untouched. Returns whether anything was written.
@@ -166,19 +207,22 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> bool:
         return False
     if "zipcode" in df.columns:
         df = df.withColumn("zipcode", normalize_zip("zipcode"))
-    df.write.mode(mode).parquet(path)
+    current = table.read()
+    if mode == "append" and current is not None:
+        df = current.unionByName(df.select(*current.columns))
+    table.write(df)
     return True
 
 
 def create_tables(spark: SparkSession, root: str, schemas: dict[str, str]) -> list[str]:
-    """Declare each table as an empty Parquet table unless it already exists.
+    """Declare each table as an empty stored table unless it already exists.
 
     Safe to repeat; returns the names it created.
     """
     created = []
     for name, ddl in schemas.items():
-        path = f"{root.rstrip('/')}/{name}"
-        if not is_committed(spark, path):
-            spark.createDataFrame([], ddl).write.mode("overwrite").parquet(path)
+        table = VersionedTable(spark, f"{root.rstrip('/')}/{name}")
+        if table.current_version() is None:
+            table.write(spark.createDataFrame([], ddl))
             created.append(name)
     return created

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zipcast.functions.columns import normalize_zip
-from zipcast.plans.storage import path_exists
+from zipcast.plans.storage import VersionedTable, path_exists
 from zipcast.schemas import CSV_MANIFEST, PROCESSED_SCHEMAS
 
 
@@ -33,7 +33,8 @@ def import_csv_folder(spark: SparkSession, folder: str, store_root: str,
                       manifest: list[str] = CSV_MANIFEST) -> DataFrame:
     """Load each manifest table whose ``<name>.csv`` exists and store it.
 
-    Absent files are skipped. Returns (table_name, present, row_count).
+    Each loaded table becomes a new version of ``<store_root>/<name>``;
+    absent files are skipped. Returns (table_name, present, row_count).
     """
     rows = []
     for table in manifest:
@@ -41,9 +42,9 @@ def import_csv_folder(spark: SparkSession, folder: str, store_root: str,
         if not path_exists(spark, path):
             rows.append((table, False, 0))
             continue
-        target = f"{store_root.rstrip('/')}/{table}"
-        read_processed_csv(spark, path, table).write.mode("overwrite").parquet(target)
-        rows.append((table, True, spark.read.parquet(target).count()))
+        target = VersionedTable(spark, f"{store_root.rstrip('/')}/{table}")
+        version = target.write(read_processed_csv(spark, path, table))
+        rows.append((table, True, target.read_version(version).count()))
     return spark.createDataFrame(rows, "table_name string, present boolean, row_count bigint")
 
 

@@ -22,4 +22,4 @@ def read_base(table: VersionedTable, batch_id: int, schema: str) -> DataFrame:
     v = base_version(table, batch_id)
     if v is None:
         return table.spark.createDataFrame([], schema)
-    return table.spark.read.parquet(table.version_path(v))
+    return table.read_version(v)
