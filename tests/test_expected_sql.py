@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from compare import diff, duck
 
-from zipcast.plans import reference_sql as ref
+from zipcast.plans import expected_sql as ref
 from zipcast.plans.layers import StoredLayers
 
 CASES = [

@@ -45,7 +45,7 @@ class ForestSettings:
         return MLLIB_DEPTH_LIMIT if self.max_depth is None else self.max_depth
 
 
-MIN_ROWS_PER_PARTITION = 4096
+MIN_ROWS_PER_PARTITION = 128
 
 
 def training_frame(rows: DataFrame, features: list[str]) -> DataFrame:

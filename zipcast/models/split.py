@@ -71,8 +71,7 @@ def expanding_folds(train_rows: DataFrame, k: int = 3) -> DataFrame:
         F.count(F.lit(1)).over(Window.partitionBy()).alias("n"),
     )
     b = F.floor(F.col("n") / F.lit(k + 1))
-    folds = numbered.crossJoin(
-        train_rows.sparkSession.range(1, k + 1).select(F.col("id").cast("int").alias("fold")))
+    folds = numbered.select("*", F.explode(F.sequence(F.lit(1), F.lit(k))).alias("fold"))
     test_lo = F.col("n") - (F.lit(k + 1) - F.col("fold")) * b + 1
     test_hi = F.col("n") - (F.lit(k) - F.col("fold")) * b
     role = (F.when((F.col("unit") >= test_lo) & (F.col("unit") <= test_hi), "test")

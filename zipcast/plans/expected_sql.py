@@ -1,7 +1,7 @@
-"""DuckDB SQL stating what the processed tables, panel and master hold.
+"""DuckDB SQL stating what the jobs return, over the landed tables.
 
 It is an independent statement of the same results over the raw tables
-(registered as views under their names) and serves as a test oracle for the
+(registered as views under their names) and serves as a test for the
 Spark jobs; nothing in the jobs runs it.
 """
 
@@ -422,13 +422,13 @@ PREVIEW_TRAINING_ROWS_SQL = _over_master(
 
 EXPANDING_FOLDS_SQL = _over_master(
     "SELECT fold, year, month, role FROM ("
-    "SELECT f.fold, u.year, u.month, CASE "
-    "WHEN u.unit BETWEEN u.n - (4 - f.fold) * (u.n // 4) + 1 AND u.n - (3 - f.fold) * (u.n // 4) "
-    "THEN 'test' WHEN u.unit <= u.n - (4 - f.fold) * (u.n // 4) THEN 'train' END AS role "
-    "FROM (SELECT year, month, row_number() OVER (ORDER BY year, month) AS unit, "
+    "SELECT u.fold, u.year, u.month, CASE "
+    "WHEN u.unit BETWEEN u.n - (4 - u.fold) * (u.n // 4) + 1 AND u.n - (3 - u.fold) * (u.n // 4) "
+    "THEN 'test' WHEN u.unit <= u.n - (4 - u.fold) * (u.n // 4) THEN 'train' END AS role "
+    "FROM (SELECT *, CAST(unnest(range(1, 4)) AS INT) AS fold FROM ("
+    "SELECT year, month, row_number() OVER (ORDER BY year, month) AS unit, "
     "count(*) OVER () AS n FROM (SELECT DISTINCT year, month FROM ("
-    + _model_rows("target_zhvi_3m") + ") WHERE split = 'train')) u, "
-    "(SELECT CAST(unnest(range(1, 4)) AS INT) AS fold) f) WHERE role IS NOT NULL")
+    + _model_rows("target_zhvi_3m") + ") WHERE split = 'train'))) u) WHERE role IS NOT NULL")
 
 ZIP_MARKET_SCORECARD_SQL = _over_master(
     "SELECT zipcode, year, month, zhvi, zhvi_pct_change_6m, zhvi_yoy_percent, "

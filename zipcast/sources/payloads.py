@@ -115,14 +115,14 @@ def median_income(payloads: DataFrame, first_year: int = 2011, last_year: int =
     latest = rows.groupBy("zipcode", F.col("year").alias("vintage")).agg(
         F.max_by(packed, newest_first()).alias("v"))
     vintages = payloads.select(F.col("vintage_year").alias("vintage")).distinct()
-    last_vintage = vintages.agg(F.max("vintage").alias("last"))
+    # One number: the newest vintage present (None when there are no payloads).
+    last = payloads.agg(F.max("vintage_year")).first()[0]
     years = (
         payloads.sparkSession.range(first_year, last_year + 1)
         .select(F.col("id").cast("int").alias("year"))
-        .crossJoin(F.broadcast(last_vintage))
         .join(F.broadcast(vintages), F.col("year") == F.col("vintage"), "left")
         .select("year", F.when(F.col("vintage").isNotNull(), F.col("year"))
-                .when(F.col("year") > F.col("last"), F.col("last")).alias("vintage"))
+                .when(F.col("year") > F.lit(last), F.lit(last)).alias("vintage"))
         .where(F.col("vintage").isNotNull())
     )
     # ``years`` holds at most one row per requested year: a calendar-bounded side.
