@@ -64,3 +64,22 @@ def test_job_matches_its_statement(spark, small, name):
 
     sql = getattr(ref, f"{name.upper()}_SQL")
     assert diff(getattr(jobs, name)(spark, small), duck(small), sql) == []
+
+
+def test_tracker_profile_estimate_within_five_percent(spark, small):
+    from zipcast.plans import jobs
+
+    exact = duck(small).sql("""
+        SELECT region_type, CAST(year(period_begin) AS INT) AS year, count(*) AS row_count,
+               count(DISTINCT region) AS regions,
+               max(n) AS max_region_rows
+        FROM (SELECT *, count(*) OVER (PARTITION BY region_type, year(period_begin), region) AS n
+              FROM market_tracker)
+        GROUP BY 1, 2""").fetchall()
+    want = {(t, y): (rows, regions, top) for t, y, rows, regions, top in exact}
+    got = jobs.approx_tracker_profile(spark, small).collect()
+    assert len(got) == len(want)
+    for r in got:
+        rows, regions, top = want[(r.region_type, r.year)]
+        assert (r.row_count, r.max_region_rows) == (rows, top)
+        assert abs(r.approx_distinct_regions - regions) <= 0.05 * regions
