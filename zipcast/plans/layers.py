@@ -10,7 +10,6 @@ lineage.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
-from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -97,10 +96,6 @@ class StoredLayers:
     def _stored(self, name: str, build) -> DataFrame:
         return materialize(self.spark, f"{self.root}/{name}", build)
 
-    @cached_property
-    def tables(self) -> dict[str, DataFrame]:
-        return {name: self.table(name) for name in PROCESSED}
-
     def table(self, name: str) -> DataFrame:
         return self._stored(name, getattr(self.data, name))
 
