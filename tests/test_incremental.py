@@ -130,3 +130,29 @@ def test_declare_and_write_tables(spark, scratch_dir):
     assert table.read().count() == 2
     master = VersionedTable(spark, os.path.join(root, "master")).read()
     assert master.columns[-1] == "target_zhvi_6m_pct" and master.count() == 0
+
+
+def test_persist_round_trip_and_empty_master(spark, tiny):
+    from zipcast.plans.layers import Region, StoredLayers
+    from zipcast.plans.persist import persist_and_check
+    from zipcast.plans.storage import list_dirs
+
+    out = {r.table_name: r for r in persist_and_check(StoredLayers(spark, tiny)).collect()}
+    assert set(out) == {"zhvi", "zip_supply", "mortgage_rates", "unemployment",
+                        "median_income", "school_ratings", "crime", "master"}
+    assert all(r.same for r in out.values()) and out["master"].row_count > 0
+    # A region with no ZIPs gives an empty master: the job fails and saves none.
+    empty = StoredLayers(spark, tiny, Region(state="no such state"))
+    try:
+        persist_and_check(empty)
+        raise AssertionError("an empty master must fail")
+    except ValueError:
+        pass
+    assert "master" not in list_dirs(spark, f"{empty.root}/persisted")
+
+
+def test_parameterized_sql(spark, tiny):
+    out = jobs.sql_query(spark, tiny, "SELECT count(*) AS n FROM master WHERE year >= :y",
+                         {"y": 2020})
+    want = jobs.master_of(spark, tiny).where(F.col("year") >= 2020).count()
+    assert out.first().n == want
