@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from zipcast.llm.decontaminate import find_contamination
 from zipcast.llm.language import fit_language_model, identify_languages
+from zipcast.llm.neighbours import nearest_neighbours
 from zipcast.llm.personal_data import find_personal_data
 from zipcast.llm.pieces import round_trip_digests
 from zipcast.llm.secrets import find_secrets
@@ -36,6 +37,12 @@ def piece_model() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 
+def embedding_neighbours(spark: SparkSession, base: str) -> DataFrame:
+    """The five nearest vectors to every fiftieth one, among all."""
+    vectors = read(spark, base, "embeddings")
+    return nearest_neighbours(vectors, vectors.where("vec_id % 50 = 0"))
+
+
 def page_verdicts(spark: SparkSession, base: str) -> DataFrame:
     """Allow or block every page by its URL."""
     return judge_urls(read(spark, base, "pages"), URL_RULES)
