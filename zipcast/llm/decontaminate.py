@@ -70,9 +70,9 @@ def item_windows(items: list[tuple[str, bytes]], window: int) -> list[dict]:
 
 
 def find_occurrences(
-    documents: DataFrame, items: list[tuple[str, bytes]], window: int, key: str, text: str
+    documents: DataFrame, items: list[tuple[str, bytes]], window: int, keep: list[str], text: str
 ) -> DataFrame:
-    """key, n_words, hits (word ranges as start and end in turn, sorted, disjoint), items."""
+    """The columns `keep`, n_words, hits (word ranges as start and end in turn, sorted, disjoint), items."""
 
     def reader():
         searches = [WuManber(patterns) for patterns in item_windows(items, window)]
@@ -87,7 +87,7 @@ def find_occurrences(
 
         return read
 
-    return scan_texts(documents, [key], text, "n_words long, hits array<long>, items array<string>", reader, "binary")
+    return scan_texts(documents, keep, text, "n_words long, hits array<long>, items array<string>", reader, "binary")
 
 
 def merged(ranges: list[tuple[int, int]]) -> list[int]:
@@ -111,7 +111,7 @@ def find_contamination(
     benchmark: DataFrame,
     window: int = WINDOW,
     least_percent: int = 5,
-    key: str = "doc_id",
+    keep: list[str] | None = None,
     text: str = "text",
     item: str = "item_id",
     item_text: str = "text",
@@ -120,7 +120,7 @@ def find_contamination(
     """How much of each whole document occurs in benchmark items.
 
     An item's windows are its runs of `window` words; a shorter item is one
-    window. Returns key, n_words, n_hit (words inside any occurrence), n_items,
+    window. Returns the columns `keep` (doc_id by default), n_words, n_hit (words inside any occurrence), n_items,
     items_sha256 (digest of the items found, sorted as text, comma-joined) and
     contaminated: at least `least_percent` of 100 words are hit. Null or empty
     texts have no words and are clean; an empty benchmark hits nothing; items
@@ -128,8 +128,9 @@ def find_contamination(
 
     Tasks hold the patterns of at most `block_bytes` of item text. A larger
     benchmark is searched for in blocks, whose hits are united per document
-    (there, rows that repeat a key count as one document).
+    (there, rows that are equal in the columns `keep` count as one document).
     """
+    keep = keep or ["doc_id"]
     texts = benchmark.select(F.col(item).cast("string").alias("item"), F.col(item_text).cast("string").alias("text"))
     texts = texts.where("item is not null and text is not null")
     total = texts.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
@@ -138,18 +139,18 @@ def find_contamination(
     found = None
     for block in range(blocks):
         rows = dealt.where(F.col("block") == block).select("item", F.col("text").cast("binary")).collect()
-        part = find_occurrences(documents, [(r[0], bytes(r[1])) for r in rows], window, key, text)
+        part = find_occurrences(documents, [(r[0], bytes(r[1])) for r in rows], window, keep, text)
         found = part if found is None else found.unionAll(part)
     if blocks > 1:
         found = (
-            found.groupBy(key)
+            found.groupBy(*keep)
             .agg(F.max("n_words").alias("n_words"), F.collect_list("hits").alias("h"), F.collect_set("items").alias("i"))
-            .select(key, "n_words", F.pandas_udf(united, "array<long>")("h").alias("hits"), F.array_distinct(F.flatten("i")).alias("items"))
+            .select(*keep, "n_words", F.pandas_udf(united, "array<long>")("h").alias("hits"), F.array_distinct(F.flatten("i")).alias("items"))
         )
     # Over start, end, start, end, the running difference ends at the sum of lengths.
     n_hit = F.aggregate("hits", F.lit(0).cast("long"), lambda total, x: x - total)
     counted = found.select(
-        key,
+        *keep,
         "n_words",
         n_hit.alias("n_hit"),
         F.size("items").cast("long").alias("n_items"),

@@ -168,8 +168,10 @@ class PieceCodec:
         return self.raw_bytes(ids).decode(errors="replace").removeprefix(" ")
 
 
-def encode_texts(documents: DataFrame, model_file: str, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """key and ids (array<int>) of each whole text, the end id last.
+def encode_texts(
+    documents: DataFrame, model_file: str, keep: list[str] | None = None, text: str = "text"
+) -> DataFrame:
+    """The columns `keep` (doc_id by default) and ids (array<int>) of each whole text, the end id last.
 
     A null or empty text has the end id only. Repeated rows are encoded each;
     other columns are ignored.
@@ -180,7 +182,7 @@ def encode_texts(documents: DataFrame, model_file: str, key: str = "doc_id", tex
         known = BoundedCache(codec.encode_unit)
         return lambda value: ([i for u in codec.split(value or "") for i in known[u]] + [codec.end],)
 
-    return scan_texts(documents, [key], text, "ids array<int>", reader)
+    return scan_texts(documents, keep or ["doc_id"], text, "ids array<int>", reader)
 
 
 def round_trip_digests(documents: DataFrame, model_file: str, key: str = "doc_id", text: str = "text") -> DataFrame:

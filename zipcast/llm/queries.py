@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from zipcast.llm.decontaminate import find_contamination
 from zipcast.llm.language import fit_language_model, identify_languages
+from zipcast.llm.language_score import score_documents
+from zipcast.llm.near_copies import find_near_copies
 from zipcast.llm.neighbours import nearest_neighbours
 from zipcast.llm.personal_data import find_personal_data
 from zipcast.llm.pieces import round_trip_digests
@@ -60,6 +62,11 @@ def document_personal_data(spark: SparkSession, base: str) -> DataFrame:
     return find_personal_data(read(spark, base, "documents"))
 
 
+def document_copies(spark: SparkSession, base: str) -> DataFrame:
+    """Groups of near copies among all documents, by shingles of four words."""
+    return find_near_copies(read(spark, base, "documents"), width=4)
+
+
 def document_secrets(spark: SparkSession, base: str) -> DataFrame:
     """Passwords, keys and tokens in every document."""
     return find_secrets(read(spark, base, "documents"))
@@ -73,3 +80,8 @@ def document_contamination(spark: SparkSession, base: str) -> DataFrame:
 def document_pieces(spark: SparkSession, base: str) -> DataFrame:
     """Every document encoded into word pieces and decoded again, as digests."""
     return round_trip_digests(read(spark, base, "documents"), piece_model())
+
+
+def document_scores(spark: SparkSession, base: str) -> DataFrame:
+    """How likely the words of every document are, given the counts of all documents."""
+    return score_documents(read(spark, base, "documents"))

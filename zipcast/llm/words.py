@@ -70,6 +70,27 @@ def scan_texts(
     return rows.mapInArrow(run, schema)
 
 
+def sorted_groups(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[pa.Table]:
+    """The rows of each group, from batches sorted by their first `keys` columns."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        columns = [batch.column(k).to_numpy(zero_copy_only=False) for k in range(keys)]
+        new = np.logical_or.reduce([c[1:] != c[:-1] for c in columns])
+        bounds = [0, *(np.flatnonzero(new) + 1).tolist(), batch.num_rows]
+        if held and any(held[-1].column(k)[-1] != batch.column(k)[0] for k in range(keys)):
+            yield pa.Table.from_batches(held)
+            held = []
+        for start, end in zip(bounds[:-1], bounds[1:]):
+            if start:
+                yield pa.Table.from_batches(held)
+                held = []
+            held.append(batch.slice(start, end - start))
+    if held:
+        yield pa.Table.from_batches(held)
+
+
 def word_hashes() -> BoundedCache:
     """Word (bytes) to its 64-bit hash, equal on every worker."""
     return BoundedCache(xxhash.xxh64_intdigest)
