@@ -11,7 +11,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
@@ -27,7 +27,12 @@ MLLIB_DEPTH_LIMIT = 30  # deepest tree MLlib grows; stands in for "unlimited"
 @dataclass(frozen=True)
 class ForestSettings:
     """Forest settings. ``min_rows_split`` has no MLlib twin; it is approximated by
-    raising the leaf minimum to ``ceil(min_rows_split / 2)``, which is stricter."""
+    raising the leaf minimum to ``ceil(min_rows_split / 2)``, which is stricter.
+
+    MLlib draws each tree's rows per partition, and its feature subsets per group of
+    nodes that fit into ``node_memory_mb``. Both are settings, so a forest depends on
+    its rows, settings and seed only, not on the machine. Raise ``partitions`` with
+    the size of the training data."""
 
     num_trees: int = 500
     max_depth: int | None = 12
@@ -36,6 +41,8 @@ class ForestSettings:
     features_per_split: str = "all"
     seed: int = 42
     max_bins: int = 64
+    partitions: int = 8
+    node_memory_mb: int = 256
 
     def min_instances_per_node(self) -> int:
         split_half = math.ceil(self.min_rows_split / 2) if self.min_rows_split else 1
@@ -45,63 +52,37 @@ class ForestSettings:
         return MLLIB_DEPTH_LIMIT if self.max_depth is None else self.max_depth
 
 
-MIN_ROWS_PER_PARTITION = 128
-
-
-def training_frame(rows: DataFrame, features: list[str]) -> DataFrame:
-    """Training rows in a fixed layout, so the same input and seed give the same forest.
-
-    Each pass of tree growing ships one dense histogram per open node from
-    every partition, so the shuffle grows with the partition count: inputs
-    get one partition per ``MIN_ROWS_PER_PARTITION`` rows, at most one per
-    core. Bagging draws
-    per partition, so rows are hash-partitioned by ZIP and sorted within each
-    partition.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    parts = max(1, min(cores, -(-rows.count() // MIN_ROWS_PER_PARTITION)))
-    return rows.select(*KEYS, *features, "label").repartition(parts, "zipcode") \
-        .sortWithinPartitions(*KEYS)
+def training_frame(rows: DataFrame, settings: ForestSettings,
+                   features: list[str] = MODEL_FEATURES) -> DataFrame:
+    """Training rows with assembled features, in a fixed layout: dealt by ZIP and
+    sorted, so the same input and settings give the same forest."""
+    placed = rows.select(*KEYS, *features, "label") \
+        .repartition(settings.partitions, "zipcode").sortWithinPartitions(*KEYS)
+    return assembler(features).transform(placed)
 
 
-def _bytes(text: str) -> int:
-    units = {"k": 1 << 10, "m": 1 << 20, "g": 1 << 30, "t": 1 << 40}
-    text = text.strip().lower().rstrip("b")
-    return int(float(text[:-1]) * units[text[-1]]) if text[-1] in units else int(text)
-
-
-def histogram_memory_mb(spark: SparkSession) -> int:
-    """Memory each training task may use for split histograms.
-
-    MLlib allocates this per concurrent task, so it is a quarter of one
-    task's share of executor memory (the JVM heap when running locally),
-    between 16 and 256 MB.
-    """
-    sc = spark.sparkContext
-    if sc.master.startswith("local"):
-        heap = sc._jvm.java.lang.Runtime.getRuntime().maxMemory()
-        cores = sc.defaultParallelism
-    else:
-        heap = _bytes(sc.getConf().get("spark.executor.memory", "1g"))
-        cores = int(sc.getConf().get("spark.executor.cores", "1"))
-    share = heap / max(cores, 1) / 4 / (1 << 20)
-    return int(min(256, max(16, share)))
+def assembler(features: list[str]) -> VectorAssembler:
+    return VectorAssembler(inputCols=list(features), outputCol="features", handleInvalid="keep")
 
 
-def fit_forest(rows: DataFrame, settings: ForestSettings,
-               features: list[str] = MODEL_FEATURES) -> PipelineModel:
-    """Fit one forest on rows holding ``features`` and a ``label`` column."""
-    assembler = VectorAssembler(inputCols=list(features), outputCol="features",
-                                handleInvalid="keep")
+def fit_laid_out(frame: DataFrame, settings: ForestSettings,
+                 features: list[str] = MODEL_FEATURES) -> PipelineModel:
+    """Fit one forest on a training frame; many fits can share a cached one."""
     forest = RandomForestRegressor(
         featuresCol="features", labelCol="label", predictionCol="prediction",
         numTrees=settings.num_trees, maxDepth=settings.depth(),
         minInstancesPerNode=settings.min_instances_per_node(),
         featureSubsetStrategy=settings.features_per_split, seed=settings.seed,
-        maxBins=settings.max_bins, maxMemoryInMB=histogram_memory_mb(rows.sparkSession),
+        maxBins=settings.max_bins, maxMemoryInMB=settings.node_memory_mb,
         cacheNodeIds=True,
     )
-    return Pipeline(stages=[assembler, forest]).fit(training_frame(rows, features))
+    return PipelineModel([assembler(features), forest.fit(frame)])
+
+
+def fit_forest(rows: DataFrame, settings: ForestSettings,
+               features: list[str] = MODEL_FEATURES) -> PipelineModel:
+    """Fit one forest on rows holding ``features`` and a ``label`` column."""
+    return fit_laid_out(training_frame(rows, settings, features), settings, features)
 
 
 def model_features(model: PipelineModel) -> list[str]:

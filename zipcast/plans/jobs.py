@@ -278,8 +278,7 @@ def directional_accuracy(spark: SparkSession, base: str) -> DataFrame:
 
 def model_store(spark: SparkSession, base: str, settings: ForestSettings = DEFAULT_FOREST,
                 kind: str = "trained") -> ModelStore:
-    key = fingerprint(layers(spark, base).root, settings,
-                      spark.conf.get("spark.sql.shuffle.partitions"))
+    key = fingerprint(layers(spark, base).root, settings)
     return ModelStore(spark, f"{work_dir(spark)}/models/{key}/{kind}")
 
 
@@ -348,8 +347,7 @@ def top_forecast_gainers(spark: SparkSession, base: str) -> DataFrame:
 def search_results(spark: SparkSession, base: str, n_candidates: int = 25,
                    seed: int = 42) -> DataFrame:
     """The stored random search of the level targets (run once per input)."""
-    key = fingerprint(layers(spark, base).root, n_candidates, seed, DEFAULT_FOREST,
-                      spark.conf.get("spark.sql.shuffle.partitions"))
+    key = fingerprint(layers(spark, base).root, n_candidates, seed, tuning.SEARCH_FOREST)
     return materialize(spark, f"{work_dir(spark)}/search/{key}", lambda: tuning.random_search(
         master_of(spark, base), n_candidates=n_candidates, seed=seed))
 
