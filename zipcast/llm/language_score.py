@@ -15,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -28,9 +29,20 @@ BLOCK_WORDS = 1_000_000
 PART_WORDS = 1_000_000
 
 
+def packed(numbers: np.ndarray) -> bytes:
+    """Integers, compressed byte by byte: first all low bytes, then the next ones, ..."""
+    planes = numbers.astype(np.uint64).view(np.uint8).reshape(-1, 8).T
+    return zstandard.compress(planes.tobytes(), 1)
+
+
+def unpacked(cell: bytes) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(cell), np.uint8).reshape(8, -1)
+    return np.ascontiguousarray(planes.T).view(np.uint64).ravel()
+
+
 def word_blocks(documents: DataFrame, key: str, text: str) -> DataFrame:
     """Rows of about a million words: the keys of the documents, their numbers of words,
-    the sorted distinct word hashes, and every word as its place among them."""
+    the distinct word hashes from frequent to rare, and every word as its place among them."""
     rows = documents.select(key, F.col(text).cast("string").cast("binary").alias("text"))
     of_keys = T.StructField("keys", T.ArrayType(rows.schema[0].dataType))
     added = "block string, sizes binary, n_words long, vocabulary binary, words binary"
@@ -39,11 +51,13 @@ def word_blocks(documents: DataFrame, key: str, text: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, into = word_hashes(), to_arrow_schema(schema)
 
-        def packed(keys: list, found: list[np.ndarray]) -> pa.RecordBatch:
-            vocabulary, words = np.unique(np.concatenate(found), return_inverse=True)
-            sizes = np.array([len(x) for x in found], np.int64)
-            numbers = words.astype(np.uint32).tobytes()
-            row = keys, uuid.uuid4().hex, sizes.tobytes(), len(words), vocabulary.tobytes(), numbers
+        def block(keys: list, found: list[np.ndarray]) -> pa.RecordBatch:
+            vocabulary, words, counts = np.unique(np.concatenate(found), return_inverse=True, return_counts=True)
+            by_count = np.argsort(-counts)
+            places = np.empty_like(by_count)
+            places[by_count] = np.arange(len(by_count))
+            sizes = np.array([len(x) for x in found])
+            row = keys, uuid.uuid4().hex, packed(sizes), len(words), packed(vocabulary[by_count]), packed(places[words])
             return pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(row, into.types)], into.names)
 
         keys, found, total = [], [], 0
@@ -54,10 +68,10 @@ def word_blocks(documents: DataFrame, key: str, text: str) -> DataFrame:
                 found.append(hash_words(words, hashes))
                 total += len(words)
                 if total >= BLOCK_WORDS:
-                    yield packed(keys, found)
+                    yield block(keys, found)
                     keys, found, total = [], [], 0
         if keys:
-            yield packed(keys, found)
+            yield block(keys, found)
 
     return rows.mapInArrow(run, schema)
 
@@ -71,10 +85,9 @@ def grams_of(words: np.ndarray, sizes: np.ndarray, width: int) -> tuple[np.ndarr
     return hash_runs(words, width)[ends - width + 1], ends
 
 
-def unpacked(row: dict) -> tuple[np.ndarray, np.ndarray]:
+def words_of(row: dict) -> tuple[np.ndarray, np.ndarray]:
     """The word hashes of a block, and the number of words of each document."""
-    vocabulary = np.frombuffer(row["vocabulary"], np.uint64)
-    return vocabulary[np.frombuffer(row["words"], np.uint32)], np.frombuffer(row["sizes"], np.int64)
+    return unpacked(row["vocabulary"])[unpacked(row["words"])], unpacked(row["sizes"]).astype(np.int64)
 
 
 def explode_grams(blocks: DataFrame, order: int, parts: int) -> DataFrame:
@@ -85,13 +98,14 @@ def explode_grams(blocks: DataFrame, order: int, parts: int) -> DataFrame:
         limits = np.array([(2**64 * p) // parts for p in range(1, parts)], np.uint64)
         for batch in batches:
             for row in batch.to_pylist():
-                words, sizes = unpacked(row)
+                words, sizes = words_of(row)
                 for width in range(1, order + 1):
                     grams, counts = np.unique(grams_of(words, sizes, width)[0], return_counts=True)
                     cuts = [0, *np.searchsorted(grams, limits), len(grams)]
                     found = {"width": [], "part": [], "block": [], "grams": [], "counts": []}
                     for part, (start, end) in enumerate(zip(cuts[:-1], cuts[1:])):
-                        cells = width, part, row["block"], grams[start:end].tobytes(), counts[start:end].astype(np.uint32).tobytes()
+                        steps = np.diff(grams[start:end], prepend=np.uint64(0))  # sorted, so smaller than the hashes
+                        cells = width, part, row["block"], packed(steps), packed(counts[start:end])
                         for column, cell in zip(found.values(), cells):
                             column.append(cell)
                     types = pa.int32(), pa.int32(), pa.string(), pa.binary(), pa.binary()
@@ -108,14 +122,14 @@ def corpus_counts(grams: DataFrame, least_count: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in sorted_groups(batches, 2):
             rows = group.to_pydict()
-            sent = [np.frombuffer(x, np.uint64) for x in rows["grams"]]
+            sent = [np.cumsum(unpacked(x)) for x in rows["grams"]]
             table, place = np.unique(np.concatenate(sent), return_inverse=True)
-            own = np.concatenate([np.frombuffer(x, np.uint32) for x in rows["counts"]])
+            own = np.concatenate([unpacked(x) for x in rows["counts"]])
             counts = np.bincount(place, own, len(table)).astype(np.int64)
             if rows["width"][0] > 1:
                 counts[counts < least_count] = 0
             joined = np.split(counts[place], np.cumsum([len(x) for x in sent])[:-1])
-            rows["counts"] = [x.tobytes() for x in joined]
+            rows["counts"] = [packed(x) for x in joined]
             del rows["grams"]
             types = pa.int32(), pa.int32(), pa.string(), pa.binary()
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(rows.values(), types)], list(rows))
@@ -173,9 +187,9 @@ def score_documents(
         into = to_arrow_schema(schema)
         for group in sorted_groups(batches, 1):
             first, *tables = group.to_pylist()
-            words, sizes = unpacked(first)
+            words, sizes = words_of(first)
             found = [
-                np.frombuffer(b"".join(t["counts"] for t in tables if t["width"] == width), np.int64)
+                np.concatenate([unpacked(t["counts"]) for t in tables if t["width"] == width])
                 for width in range(1, order + 1)
             ]
             sums = np.zeros(len(sizes))
