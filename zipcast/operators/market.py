@@ -163,3 +163,10 @@ def rent_yield(rent: DataFrame, zhvi: DataFrame) -> DataFrame:
     both = rent.select(*KEYS, "rent").join(zhvi.select(*KEYS, "zhvi"), KEYS)
     return both.select(*KEYS, "rent", "zhvi",
                        (safe_ratio(F.col("rent") * 12, "zhvi") * 100).alias("gross_yield_pct"))
+
+
+def rent_to_price(master: DataFrame, rent: DataFrame) -> DataFrame:
+    """Rent over home value per master row; both null where that month has no rent."""
+    both = master.select(*KEYS, "zhvi").join(rent.select(*KEYS, "rent"), KEYS, "left")
+    return both.select(*KEYS, "zhvi", "rent",
+                       safe_ratio("rent", "zhvi").alias("rent_to_price_ratio"))

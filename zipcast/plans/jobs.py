@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from zipcast.models import forecast as fc
 from zipcast.models import metrics, split, training, tuning
 from zipcast.models.forest import ForestSettings, ModelStore
-from zipcast.operators import features, market, profile
+from zipcast.operators import features, market, profile, regions
 from zipcast.plans.layers import StoredLayers
 from zipcast.plans.storage import append_missing_partitions, materialize
 from zipcast.schemas import LEVEL_TARGETS, PROCESSED_SCHEMAS
@@ -240,6 +240,19 @@ def top_price_momentum(spark: SparkSession, base: str) -> DataFrame:
     return market.top_price_momentum(master_of(spark, base))
 
 
+def rent_to_price(spark: SparkSession, base: str) -> DataFrame:
+    """One month's rent as a fraction of the home value, for every row of master."""
+    stored = layers(spark, base)
+    return market.rent_to_price(stored.master(), stored.table("rent"))
+
+
+def region_trends(spark: SparkSession, base: str) -> DataFrame:
+    """Monthly home value, its yearly change and supply per state, metro and county."""
+    stored = layers(spark, base)
+    return regions.region_trends(read_raw(spark, base, "home_values"), stored.table("zhvi"),
+                                 stored.table("zip_supply"))
+
+
 def rent_yield(spark: SparkSession, base: str) -> DataFrame:
     """Annual rent as a percent of home value per ZIP and month."""
     stored = layers(spark, base)
@@ -369,10 +382,16 @@ def tune_forecast_models(spark: SparkSession, base: str) -> DataFrame:
 
 # -- storage jobs ---------------------------------------------------------------------------
 
+def progress_root(spark: SparkSession, base: str) -> str:
+    """Where jobs that continue keep their progress: one fixed folder per landing
+    folder, so that newly landed files do not start them afresh."""
+    return f"{work_dir(spark)}/progress/{fingerprint(base.rstrip('/'))}"
+
+
 def load_missing_years(spark: SparkSession, base: str, store: str | None = None) -> DataFrame:
     """Ingest only the crime years not yet stored, one appended partition per year."""
     stored = layers(spark, base)
-    path = store or f"{stored.root}/crime_by_year"
+    path = store or f"{progress_root(spark, base)}/crime_by_year"
     crime_payloads = read_raw(spark, base, "crime_payloads")
     years = [r[0] for r in crime_payloads.select("data_year").distinct().collect()]
     bridge = stored.data.agency_zips()
@@ -421,7 +440,7 @@ ORDER BY zipcode, year
 
 def stream_zip_supply(spark: SparkSession, base: str, landing: str | None = None) -> DataFrame:
     """Maintain ZIP supply from tracker files as they land (all present files here)."""
-    root = f"{layers(spark, base).root}/streams/zip_supply"
+    root = f"{progress_root(spark, base)}/zip_supply"
     landing = landing or table_path(base, "market_tracker*")
     return run_zip_supply_stream(spark, landing, read_raw(spark, base, "zip_geo"),
                                  f"{root}/state", f"{root}/checkpoint")
@@ -430,7 +449,7 @@ def stream_zip_supply(spark: SparkSession, base: str, landing: str | None = None
 def stream_crime_rows(spark: SparkSession, base: str, landing: str | None = None) -> DataFrame:
     """Maintain crime rows from payload files as they land (all present files here)."""
     stored = layers(spark, base)
-    root = f"{stored.root}/streams/crime"
+    root = f"{progress_root(spark, base)}/crime"
     landing = landing or table_path(base, "crime_payloads*")
     return run_crime_stream(spark, landing, stored.data.agency_zips(), f"{root}/state",
                             f"{root}/checkpoint")

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from zipcast.operators.features import build_master
 from zipcast.operators.panel import build_panel
-from zipcast.plans.storage import materialize
-from zipcast.session import fingerprint, source_fingerprint, work_dir
+from zipcast.plans.storage import materialize, source_fingerprint
+from zipcast.session import fingerprint, work_dir
 from zipcast.sources import lookups, payloads, rates, schools, tracker, wide
 from zipcast.sources.raw import RAW_TABLES, read_raw
 
@@ -90,7 +90,7 @@ class StoredLayers:
     def __init__(self, spark: SparkSession, base: str, region: Region | None = None):
         self.spark = spark
         self.data = HousingData(spark, base, region or Region())
-        key = fingerprint(source_fingerprint(base, RAW_TABLES), self.data.region)
+        key = fingerprint(source_fingerprint(spark, base, RAW_TABLES), self.data.region)
         self.root = f"{work_dir(spark)}/layers/{key}"
 
     def _stored(self, name: str, build) -> DataFrame:
@@ -121,8 +121,8 @@ class StoredLayers:
     def master(self) -> DataFrame:
         """The stored master table; building an empty master is an error."""
         def build() -> DataFrame:
-            master = build_master(self.panel())
-            if master.isEmpty():
+            panel = self.panel()
+            if panel.isEmpty():  # master has one row per panel row
                 raise ValueError("master table would be empty; nothing written")
-            return master
+            return build_master(panel)
         return self._stored("master", build)

@@ -17,6 +17,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from zipcast.session import fingerprint
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -46,6 +48,25 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(jpath) if s.isDirectory())
 
 
+def source_fingerprint(spark: SparkSession, base: str, names: list[str]) -> str:
+    """Hash of the input tables a job reads: path, size and time of every file.
+
+    Stored results are keyed by it, so a changed input never reuses an old
+    result, on whatever storage it lies.
+    """
+    parts: list[object] = [base.rstrip("/")]
+    for name in sorted(names):
+        fs, jpath = _fs(spark, f"{base.rstrip('/')}/{name}.parquet")
+        if fs.exists(jpath):
+            files = fs.listFiles(jpath, True)
+            found = []
+            while files.hasNext():
+                f = files.next()
+                found.append((f.getPath().toString(), f.getLen(), f.getModificationTime()))
+            parts.append((name, sorted(found)))
+    return fingerprint(*parts)
+
+
 def new_attempt(folder: str) -> str:
     """A fresh attempt folder under ``folder`` (the id always starts with a letter)."""
     return f"{folder.rstrip('/')}/attempt=a{uuid.uuid4().hex[:16]}"
@@ -145,11 +166,13 @@ def assert_unique(df: DataFrame, keys: list[str], what: str) -> None:
 def upsert(table: VersionedTable, batch: DataFrame, keys: list[str]) -> DataFrame:
     """Insert-or-replace ``batch`` into ``table`` by ``keys``; returns the new table.
 
-    The batch must have unique keys, checked before anything is written. The
+    The batch must have unique keys, checked before a new version is written. The
     merge is an anti-join of the stored rows against the batch keys plus the
     batch, written as a new version; the stored version is left as it was.
     Applying the same batch twice gives the same table.
     """
+    # Written once: the check, the anti-join and the union all read the stored batch.
+    batch = table.spark.read.parquet(write_attempt(batch, f"{table.root}/batches"))
     assert_unique(batch, keys, "upsert batch")
     current = table.read()
     if current is None:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import hashlib
-import os
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -49,20 +48,3 @@ def fingerprint(*parts: object) -> str:
     """Short stable hash of job inputs, used to name stored results."""
     text = "|".join(repr(p) for p in parts)
     return hashlib.sha1(text.encode()).hexdigest()[:16]
-
-
-def source_fingerprint(base: str, names: list[str]) -> str:
-    """Hash of the input tables a job reads (path, size and time of each file).
-
-    Stored results are keyed by it, so a changed input never reuses an old
-    result. Paths that cannot be inspected locally hash by name only.
-    """
-    parts: list[object] = [os.path.abspath(base) if "://" not in base else base]
-    for name in sorted(names):
-        path = os.path.join(base, f"{name}.parquet")
-        try:
-            stat = os.stat(path)
-            parts.append((name, stat.st_size, int(stat.st_mtime)))
-        except OSError:
-            parts.append((name,))
-    return fingerprint(*parts)

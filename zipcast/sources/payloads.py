@@ -19,8 +19,8 @@ LABOR_BODY = (
 )
 MONTH_MAP = "map<string, map<string, double>>"
 CRIME_BODY = (
-    f"offenses struct<rates: {MONTH_MAP}, actuals: {MONTH_MAP}>, "
-    f"populations struct<population: {MONTH_MAP}>"
+    f"array<struct<offenses: struct<rates: {MONTH_MAP}, actuals: {MONTH_MAP}>, "
+    f"populations: struct<population: {MONTH_MAP}>>>"
 )
 CENSUS_HEADER = {"zipcode": "NAME", "median_income": "B19013_001E",
                  "total_population": "B01003_001E"}
@@ -136,7 +136,9 @@ def median_income(payloads: DataFrame, first_year: int = 2011, last_year: int =
 # -- crime ------------------------------------------------------------------
 
 def _crime_maps(payloads: DataFrame) -> DataFrame:
-    body = F.from_json("body", CRIME_BODY)
+    # As the only element of an array: text after the object makes the body invalid.
+    parsed = F.from_json(F.concat(F.lit("["), F.col("body"), F.lit("]")), CRIME_BODY)
+    body = F.when(F.size(parsed) == 1, F.get(parsed, F.lit(0)))
     name = F.col("agency_name")
     return payloads.select(
         "*",
@@ -189,9 +191,6 @@ def latest_crime_payloads(payloads: DataFrame) -> DataFrame:
         *keys, "p.*")
 
 
-OFFENSE_KIND = {"V": "violent", "P": "property"}
-
-
 def crime_rows(payloads: DataFrame, bridge: DataFrame) -> DataFrame:
     """Processed crime rows: each agency's monthly counts copied to all its ZIPs.
 

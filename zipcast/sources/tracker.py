@@ -17,19 +17,25 @@ SUPPLY_MEASURES = {"sales_count": "homes_sold", "new_listings": "new_listings",
                    "inventory": "inventory"}
 
 
-def zip_tracker_rows(tracker: DataFrame, zip_geo: DataFrame,
-                     state: str | None = None) -> DataFrame:
+def known_zips(rows: DataFrame, zip_geo: DataFrame) -> DataFrame:
+    """Rows whose ZIP the crosswalk knows (a semi-join: no row is multiplied).
+
+    Meant for reduced rows: raw ones would be shuffled by ZIP, hot ones included.
+    """
+    known = zip_geo.where(F.col("zcta5").isNotNull()).select(F.col("zcta5").alias("zipcode"))
+    return rows.join(known, "zipcode", "left_semi")
+
+
+def zip_tracker_rows(tracker: DataFrame, state: str | None = None) -> DataFrame:
     """All-residential ZIP rows, keyed by ZIP and the month their period begins.
 
-    ZIPs are the first five-digit run of the region label, kept only when the
-    crosswalk knows them (a semi-join: no row is multiplied).
+    ZIPs are the first five-digit run of the region label.
     """
     rows = tracker.where(
         (F.col("region_type") == "zip code") & (F.col("property_type") == "All Residential")
     )
     if state is not None:
         rows = rows.where(F.col("state_code") == state)
-    known = zip_geo.where(F.col("zcta5").isNotNull()).select(F.col("zcta5").alias("zipcode"))
     return (
         rows.select(
             first_five_digits("region").alias("zipcode"),
@@ -39,7 +45,6 @@ def zip_tracker_rows(tracker: DataFrame, zip_geo: DataFrame,
             *[F.col(src).cast("double").alias(dst) for dst, src in SUPPLY_MEASURES.items()],
         )
         .where(F.col("zipcode").isNotNull())
-        .join(known, "zipcode", "left_semi")
     )
 
 
@@ -71,9 +76,9 @@ def zip_supply(tracker: DataFrame, zip_geo: DataFrame, state: str | None = None)
     count, so restatements replace older figures however late they land and
     verbatim repeats do not move the mean.
     """
-    rows = zip_tracker_rows(tracker, zip_geo, state)
-    out = latest_publication_means(rows, ["zipcode", "year", "month"], "last_updated",
-                                   list(SUPPLY_MEASURES))
+    rows = zip_tracker_rows(tracker, state)
+    out = known_zips(latest_publication_means(rows, ["zipcode", "year", "month"], "last_updated",
+                                              list(SUPPLY_MEASURES)), zip_geo)
     return out.select(
         "zipcode", F.col("year").cast("int"), F.col("month").cast("int"),
         *[F.col(m).cast("double") for m in SUPPLY_MEASURES],

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zipcast.plans.storage import VersionedTable
-from zipcast.sources.tracker import SUPPLY_MEASURES, zip_tracker_rows
+from zipcast.sources.tracker import SUPPLY_MEASURES, known_zips, zip_tracker_rows
 from zipcast.streaming.state import read_base
 
 KEYS = ["zipcode", "year", "month"]
@@ -59,11 +59,11 @@ def run_zip_supply_stream(spark: SparkSession, landing: str, zip_geo: DataFrame,
     schema = spark.read.parquet(landing).schema
     table = VersionedTable(spark, state_root)
     stream = spark.readStream.schema(schema).parquet(landing)
-    rows = zip_tracker_rows(stream, zip_geo)
+    rows = zip_tracker_rows(stream)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         state = read_base(table, batch_id, STATE_SCHEMA)
-        table.write(merge_state(state, reduce_rows(batch)), batch_id + 1)
+        table.write(merge_state(state, known_zips(reduce_rows(batch), zip_geo)), batch_id + 1)
 
     query = (rows.writeStream.foreachBatch(merge)
              .option("checkpointLocation", checkpoint)
