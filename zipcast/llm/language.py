@@ -32,7 +32,7 @@ SCRIPT_STARTS = {
     0x0E00: "thai", 0x0E80: "other", 0x1100: "hangul", 0x1200: "other", 0x1E00: "latin", 0x1F00: "greek",
     0x2000: "other", 0x3040: "kana", 0x3100: "other", 0x3400: "han", 0xA000: "other", 0xAC00: "hangul",
     0xD7B0: "other", 0xF900: "han", 0xFB00: "other",
-}
+}
 STARTS, SCRIPTS = list(SCRIPT_STARTS), list(SCRIPT_STARTS.values())
 
 

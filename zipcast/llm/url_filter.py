@@ -20,7 +20,7 @@ STRICT_TERMS = ("porn", "xxx", "hentai", "warez", "keygen", "torrent", "casino",
 SOFT_TERMS = (
     "adult", "bet", "betting", "bonus", "cheap", "crack", "dating", "download", "escort", "free",
     "jackpot", "loan", "nude", "pills", "poker", "replica", "sex", "slots", "viagra", "webcam",
-)
+)
 SOFT_TO_BLOCK = 3
 
 HOST_PATH = re.compile(r"://([^/?#]*)([^?#]*)", re.S)
