@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import RandomForestRegressor
+from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,6 +52,21 @@ class ForestSettings:
         return MLLIB_DEPTH_LIMIT if self.max_depth is None else self.max_depth
 
 
+class ForestModel(RandomForestRegressionModel):
+    """A fitted forest without the list of its trees.
+
+    PySpark reads every attribute of a new model to find its parameters. Reading
+    ``trees`` there makes a Python object of each tree, one call at a time, which
+    takes longer than growing them."""
+
+    trees = None
+
+
+class Forest(RandomForestRegressor):
+    def _create_model(self, java_model) -> ForestModel:
+        return ForestModel(java_model)
+
+
 def training_frame(rows: DataFrame, settings: ForestSettings,
                    features: list[str] = MODEL_FEATURES) -> DataFrame:
     """Training rows with assembled features, in a fixed layout: dealt by ZIP and
@@ -68,7 +83,7 @@ def assembler(features: list[str]) -> VectorAssembler:
 def fit_laid_out(frame: DataFrame, settings: ForestSettings,
                  features: list[str] = MODEL_FEATURES) -> PipelineModel:
     """Fit one forest on a training frame; many fits can share a cached one."""
-    forest = RandomForestRegressor(
+    forest = Forest(
         featuresCol="features", labelCol="label", predictionCol="prediction",
         numTrees=settings.num_trees, maxDepth=settings.depth(),
         minInstancesPerNode=settings.min_instances_per_node(),
