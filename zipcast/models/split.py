@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from zipcast.functions.columns import period_index
-from zipcast.schemas import KEYS, LEVEL_TARGETS, MODEL_FEATURES, SCORING_FEATURES
+from zipcast.schemas import (
+    KEYS,
+    LEVEL_TARGETS,
+    MODEL_FEATURES,
+    SCORING_FEATURES,
+    TARGET_ROWS_AHEAD,
+)
 
 CUTOFF_YEAR = 2023
 
@@ -48,6 +54,35 @@ def time_split(master: DataFrame, targets: list[str] = LEVEL_TARGETS,
     return out
 
 
+def leak_free_training_set(master: DataFrame, cutoff: tuple[int, int] = (CUTOFF_YEAR, 1)
+                           ) -> DataFrame:
+    """Model inputs whose lags and labels count calendar months, with leaks set apart.
+
+    Per level target and master row: the value exactly 1, 3 and 6 months earlier, and
+    as ``label`` the value 3 or 6 months later; rows lacking one of them or another
+    feature are left out. ``split`` is 'test' from the ``cutoff`` month on, 'train'
+    when the label's month is before it too, and 'purged' in between: such a row
+    would teach a model values of the test period.
+    """
+    by_month = Window.partitionBy("zipcode").orderBy("period")
+
+    def value_at(offset: int) -> Column:
+        return F.first("zhvi").over(by_month.rangeBetween(offset, offset))
+
+    lags = {f"zhvi_lag{k}m": value_at(-k) for k in (1, 3, 6)}
+    labels = F.array(*[F.struct(F.lit(t).alias("target"), F.lit(h).alias("ahead"),
+                                value_at(h).alias("label"))
+                       for t, h in TARGET_ROWS_AHEAD.items()])
+    first_test = cutoff[0] * 12 + cutoff[1] - 1
+    split = F.when(F.col("period") >= first_test, "test").when(
+        F.col("period") + F.col("ahead") < first_test, "train").otherwise("purged")
+    rows = master.withColumn("period", period_index()).select(
+        *KEYS, "period", *[lags.get(c, F.col(c)).alias(c) for c in MODEL_FEATURES],
+        labels.alias("labels"))
+    return rows.select("*", F.inline("labels")).where(complete([*MODEL_FEATURES, "label"])).select(
+        "target", *KEYS, *MODEL_FEATURES, "label", split.alias("split"))
+
+
 def preview_training_rows(master: DataFrame, target: str = "target_zhvi_6m", n: int = 5,
                           cutoff_year: int = CUTOFF_YEAR) -> DataFrame:
     """The first ``n`` training rows in (zipcode, year, month) order."""

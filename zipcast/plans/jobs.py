@@ -14,14 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zipcast.models import forecast as fc
-from zipcast.models import metrics, split, training, tuning
+from zipcast.models import backtest, metrics, percent, split, training, tuning
 from zipcast.models.forest import ForestSettings, ModelStore
 from zipcast.operators import features, market, profile, regions
 from zipcast.plans.layers import StoredLayers
 from zipcast.plans.storage import append_missing_partitions, materialize
 from zipcast.schemas import LEVEL_TARGETS, PROCESSED_SCHEMAS
 from zipcast.session import fingerprint, work_dir
-from zipcast.sources import lookups, payloads, rates, schools, tracker, wide
+from zipcast.sources import lookups, payloads, rates, rejects, schools, tracker, wide
 from zipcast.sources.raw import read_raw, table_path
 from zipcast.streaming.crime import run_crime_stream
 from zipcast.streaming.zip_supply import run_zip_supply_stream
@@ -279,6 +279,11 @@ def expanding_folds(spark: SparkSession, base: str) -> DataFrame:
     return split.expanding_folds(train).drop("unit")
 
 
+def leak_free_training_set(spark: SparkSession, base: str) -> DataFrame:
+    """Training rows by calendar month; those whose label falls in the test period are purged."""
+    return split.leak_free_training_set(master_of(spark, base))
+
+
 def naive_forecast_metrics(spark: SparkSession, base: str) -> DataFrame:
     return metrics.naive_forecast_metrics(master_of(spark, base))
 
@@ -357,6 +362,23 @@ def top_forecast_gainers(spark: SparkSession, base: str) -> DataFrame:
     return fc.top_forecast_gainers(forecast_all_zips(spark, base))
 
 
+def forecast_backtest(spark: SparkSession, base: str,
+                      settings: ForestSettings = DEFAULT_FOREST) -> DataFrame:
+    """Monthly error of forecasts made year by year; the forecasts themselves are stored."""
+    stored = layers(spark, base)
+    path = f"{work_dir(spark)}/backtest/{fingerprint(stored.root, settings)}"
+    return backtest.backtest_scores(materialize(
+        spark, path, lambda: backtest.backtest_forecasts(stored.master(), settings)))
+
+
+def percent_target_forecasts(spark: SparkSession, base: str,
+                             settings: ForestSettings = DEFAULT_FOREST) -> DataFrame:
+    """Forecasts from percent targets beside the level models and no change."""
+    master = master_of(spark, base)
+    trained = percent.percent_models(master, model_store(spark, base, settings, "percent"), settings)
+    return percent.percent_target_forecasts(master, trained, models_of(spark, base, settings))
+
+
 def search_results(spark: SparkSession, base: str, n_candidates: int = 25,
                    seed: int = 42) -> DataFrame:
     """The stored random search of the level targets (run once per input)."""
@@ -407,6 +429,21 @@ def load_missing_years(spark: SparkSession, base: str, store: str | None = None)
                       "offenses_per_100k", "offenses", "clearances")
 
 
+def quarantine_rejects(spark: SparkSession, base: str) -> DataFrame:
+    """Store every landed record that ingest discards with its reason, and count them."""
+    stored = layers(spark, base)
+    raw = stored.data.raw
+    judged = {
+        "market_tracker": rejects.judged_tracker(raw("market_tracker"), raw("zip_geo")),
+        "crime_payloads": rejects.judged_crime(raw("crime_payloads"), stored.data.agency_zips()),
+        "labor_payloads": rejects.judged_labor(raw("labor_payloads")),
+        "census_payloads": rejects.judged_census(raw("census_payloads")),
+        "school_ratings": rejects.judged_schools(raw("school_ratings"), raw("campus_directory")),
+    }
+    quarantine = materialize(spark, f"{stored.root}/quarantine", lambda: rejects.rejected(judged))
+    return rejects.count_rejects(judged, quarantine)
+
+
 def persist_layers(spark: SparkSession, base: str) -> DataFrame:
     """Save the processed layer and master, read them back and compare."""
     from zipcast.plans.persist import persist_and_check

@@ -56,6 +56,7 @@ PROCESSED_SCHEMAS["master"] = ", ".join(
 
 LEVEL_TARGETS = ["target_zhvi_3m", "target_zhvi_6m"]
 PCT_TARGETS = ["target_zhvi_3m_pct", "target_zhvi_6m_pct"]
+TARGET_ROWS_AHEAD = {"target_zhvi_3m": 3, "target_zhvi_6m": 6}
 TARGETS = LEVEL_TARGETS + PCT_TARGETS
 
 # The 11 inputs of the forecast models, in training order.

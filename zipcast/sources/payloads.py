@@ -17,6 +17,7 @@ LABOR_BODY = (
     "status string, Results struct<series: array<struct<seriesID: string, "
     "data: array<struct<year: string, period: string, value: string>>>>>"
 )
+LABOR_SUCCESS = "REQUEST_SUCCEEDED"
 MONTH_MAP = "map<string, map<string, double>>"
 CRIME_BODY = (
     f"array<struct<offenses: struct<rates: {MONTH_MAP}, actuals: {MONTH_MAP}>, "
@@ -65,7 +66,7 @@ def unemployment(payloads: DataFrame) -> DataFrame:
     Overlapping windows are resolved per (county, year, month) by the latest
     fetch, then the greater payload id.
     """
-    rows = _labor_entries(payloads).where(F.col("status") == "REQUEST_SUCCEEDED")
+    rows = _labor_entries(payloads).where(F.col("status") == LABOR_SUCCESS)
     return rows.groupBy("county_geoid", "year", "month").agg(
         F.max_by("unemployment_rate", newest_first()).alias("unemployment_rate")
     ).select("county_geoid", F.col("year").cast("int"), F.col("month").cast("int"),
@@ -135,7 +136,9 @@ def median_income(payloads: DataFrame, first_year: int = 2011, last_year: int =
 
 # -- crime ------------------------------------------------------------------
 
-def _crime_maps(payloads: DataFrame) -> DataFrame:
+def crime_maps(payloads: DataFrame) -> DataFrame:
+    """Payloads with their month-keyed maps: rates R, offenses A, clearances C and
+    population P; null where the body lacks one or is not valid JSON."""
     # As the only element of an array: text after the object makes the body invalid.
     parsed = F.from_json(F.concat(F.lit("["), F.col("body"), F.lit("]")), CRIME_BODY)
     body = F.when(F.size(parsed) == 1, F.get(parsed, F.lit(0)))
@@ -153,20 +156,25 @@ def _crime_maps(payloads: DataFrame) -> DataFrame:
     )
 
 
+def has_all_months() -> Column:
+    """Whether a payload has all four maps, each with every month of the offense counts."""
+    return (
+        F.col("R").isNotNull() & F.col("A").isNotNull() & F.col("C").isNotNull()
+        & F.col("P").isNotNull()
+        & F.coalesce(F.forall(F.map_keys("A"), lambda k: F.map_contains_key("R", k)
+                              & F.map_contains_key("C", k) & F.map_contains_key("P", k)),
+                     F.lit(False))
+    )
+
+
 def flatten_crime_summary(payloads: DataFrame) -> DataFrame:
     """Align each payload's four month-keyed maps into monthly rows.
 
     A payload yields nothing when its body is not valid JSON, a map is missing,
     or a month of the offense counts is absent from another map.
     """
-    maps = _crime_maps(payloads)
-    complete = (
-        F.col("R").isNotNull() & F.col("A").isNotNull() & F.col("C").isNotNull()
-        & F.col("P").isNotNull()
-        & F.forall(F.map_keys("A"), lambda k: F.map_contains_key("R", k)
-                   & F.map_contains_key("C", k) & F.map_contains_key("P", k))
-    )
-    return maps.where(complete).select(
+    maps = crime_maps(payloads)
+    return maps.where(has_all_months()).select(
         "payload_id", "agency_ori", "agency_name", "offense", "data_year", "fetched_at",
         "R", "C", "P", F.explode("A").alias("period", "offenses"),
     ).select(

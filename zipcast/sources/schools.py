@@ -13,6 +13,8 @@ from zipcast.functions.columns import to_number
 
 # First directory vintage; earlier rating years use it.
 FIRST_DIRECTORY_YEAR = 2019
+NO_SCORE = "."
+BLANK_ZIP = " "
 
 
 def _one_line(c: str | Column) -> Column:
@@ -50,24 +52,33 @@ def scan_campus_directory(directory: DataFrame, county: str | None = None) -> Da
     )
 
 
+def directory_year(year: str) -> Column:
+    """The directory year that a rating year takes its ZIPs from."""
+    return F.greatest(F.col(year).cast("int"), F.lit(FIRST_DIRECTORY_YEAR))
+
+
+def campus_zips(directory: DataFrame) -> DataFrame:
+    """One ZIP per campus and directory year (``vintage``)."""
+    return scan_campus_directory(directory).select(
+        "campus_id", F.col("year").alias("vintage"),
+        F.substring("school_zip", 1, 5).alias("zipcode"),
+    ).dropDuplicates(["campus_id", "vintage"])
+
+
 def school_ratings(ratings: DataFrame, directory: DataFrame) -> DataFrame:
     """Campus scores with the ZIP of the directory year ``max(2019, year)``.
 
     A '.' score removes the row; other non-numbers are null. A ZIP that is a
     single space removes the row; an unmatched campus keeps a null ZIP.
     """
-    rated = ratings.where(~F.col("overall_score").eqNullSafe(F.lit("."))).select(
+    rated = ratings.where(~F.col("overall_score").eqNullSafe(F.lit(NO_SCORE))).select(
         F.col("campus_number").alias("campus_id"),
         F.col("rating_year").cast("int").alias("year"),
         to_number("overall_score").alias("score"),
-    ).withColumn("vintage", F.greatest(F.col("year"), F.lit(FIRST_DIRECTORY_YEAR)))
-    located = scan_campus_directory(directory).select(
-        "campus_id", F.col("year").alias("vintage"),
-        F.substring("school_zip", 1, 5).alias("zipcode"),
-    ).dropDuplicates(["campus_id", "vintage"])
+    ).withColumn("vintage", directory_year("year"))
     return (
-        rated.join(located, ["campus_id", "vintage"], "left")
-        .where(~F.col("zipcode").eqNullSafe(F.lit(" ")))
+        rated.join(campus_zips(directory), ["campus_id", "vintage"], "left")
+        .where(~F.col("zipcode").eqNullSafe(F.lit(BLANK_ZIP)))
         .select("zipcode", "campus_id", "year", F.col("score").cast("double"))
         .distinct()
     )

@@ -26,14 +26,18 @@ def known_zips(rows: DataFrame, zip_geo: DataFrame) -> DataFrame:
     return rows.join(known, "zipcode", "left_semi")
 
 
+def residential_zip_rows(tracker: DataFrame) -> DataFrame:
+    """The rows that ZIP supply is made from; both filters reach the Parquet scan."""
+    return tracker.where(
+        (F.col("region_type") == "zip code") & (F.col("property_type") == "All Residential"))
+
+
 def zip_tracker_rows(tracker: DataFrame, state: str | None = None) -> DataFrame:
     """All-residential ZIP rows, keyed by ZIP and the month their period begins.
 
     ZIPs are the first five-digit run of the region label.
     """
-    rows = tracker.where(
-        (F.col("region_type") == "zip code") & (F.col("property_type") == "All Residential")
-    )
+    rows = residential_zip_rows(tracker)
     if state is not None:
         rows = rows.where(F.col("state_code") == state)
     return (
