@@ -24,17 +24,6 @@ def same(a, b) -> bool:
                                                          key=_row_key)
 
 
-def land_in_chunks(df, folder, order_col, chunks):
-    """Write ``df`` as several files, newest rows first, to mimic out-of-order arrival."""
-    ranked = df.withColumn("__chunk", F.abs(F.xxhash64(order_col)) % chunks)
-    paths = []
-    for i in range(chunks):
-        path = os.path.join(folder, f"part-{i:03d}.parquet")
-        ranked.where(F.col("__chunk") == i).drop("__chunk").write.parquet(path)
-        paths.append(path)
-    return paths
-
-
 def test_zip_supply_stream_matches_batch_in_any_batching(spark, tiny, scratch_dir):
     tracker = read_raw(spark, tiny, "market_tracker")
     geo = read_raw(spark, tiny, "zip_geo")

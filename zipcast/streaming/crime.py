@@ -1,8 +1,8 @@
 """Flatten crime payloads as they land; a re-fetch replaces its earlier fetch.
 
-State: the winning payload per (agency, offense, year) and the crime rows
-flattened from the winners. A batch's winners are compared with the stored
-ones; for each key whose winner changed, the old rows are removed and the
+State: the id and fetch time of the winning payload per (agency, offense, year),
+and the crime rows flattened from the winners. A batch's newest payloads are
+compared with the stored winners; for each key whose winner changed, the old rows are removed and the
 new payload's rows added. An older fetch arriving late changes nothing.
 """
 
@@ -17,7 +17,8 @@ from zipcast.streaming.state import read_base
 
 PAYLOAD_KEYS = ["agency_ori", "offense", "data_year"]
 WINNER_SCHEMA = ("agency_ori string, offense string, data_year int, payload_id bigint, "
-                 "agency_name string, fetched_at timestamp_ntz, body string")
+                 "fetched_at timestamp_ntz")
+WINNER_COLUMNS = [*PAYLOAD_KEYS, "payload_id", "fetched_at"]
 ROWS_SCHEMA = ("kind string, zipcode string, agency string, year int, month int, "
                "offenses_per_100k double, offenses double, clearances double")
 ROW_COLUMNS = ["kind", "zipcode", "agency", "year", "month", "offenses_per_100k", "offenses",
@@ -39,16 +40,13 @@ def run_crime_stream(spark: SparkSession, landing: str, agency_zips: DataFrame,
     stream = spark.readStream.schema(schema).parquet(landing)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        old = read_base(winners_table, batch_id, WINNER_SCHEMA)
+        old = read_base(winners_table, batch_id, WINNER_SCHEMA).select(*WINNER_COLUMNS)
         old_rows = read_base(rows_table, batch_id, ROWS_SCHEMA)
-        fresh = latest_crime_payloads(batch.select(*[c for c in old.columns]))
-        both = old.unionByName(fresh)
-        packed = F.struct(*[c for c in both.columns if c not in PAYLOAD_KEYS])
-        winners = both.groupBy(*PAYLOAD_KEYS).agg(
-            F.max_by(packed, newest_first()).alias("p")).select(*PAYLOAD_KEYS, "p.*")
-        changed = winners.join(old.select(*PAYLOAD_KEYS, "payload_id"),
-                               [*PAYLOAD_KEYS, "payload_id"], "left_anti")
-        changed = changed.persist()
+        known = old.select(*PAYLOAD_KEYS, newest_first().alias("known"))
+        changed = latest_crime_payloads(batch).join(known, PAYLOAD_KEYS, "left").where(
+            F.col("known").isNull() | (newest_first() > F.col("known"))).drop("known").persist()
+        winners = old.join(changed, PAYLOAD_KEYS, "left_anti").unionByName(
+            changed.select(*WINNER_COLUMNS))
         kept = old_rows.join(_row_keys(changed), ["agency", "kind", "year"], "left_anti")
         new_rows = kept.select(*ROW_COLUMNS).unionByName(crime_rows(changed, agency_zips))
         rows_table.write(new_rows, batch_id + 1)
