@@ -31,8 +31,17 @@ def keep_languages(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Keeps one document of each group of near copies."""
-    return docs.select(COLUMNS).join(find_near_copies(docs).where("kept"), "doc_id", "left_semi")
+    """Keeps one document of each group of near copies: the one with the smallest doc_id.
+
+    A doc_id can be null or repeat, so rows are searched under numbers of their own.
+    """
+    rows = stored(docs.select(*COLUMNS, F.monotonically_increasing_id().alias("row")), "numbered")
+    found = find_near_copies(rows, key="row").join(rows.select("row", "doc_id"), "row")
+    # Texts without words are linked with nothing; they are copies if they share a doc_id.
+    by_id = (F.col("n_shingles") == 0) & F.col("doc_id").isNotNull()
+    groups = found.groupBy(F.when(~by_id, F.col("component_id")).alias("component"), F.when(by_id, F.col("doc_id")).alias("id"))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row"))
+    return rows.join(groups.agg(first.alias("first")).select("first.row"), "row", "left_semi").select(COLUMNS)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:

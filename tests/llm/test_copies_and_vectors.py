@@ -131,3 +131,16 @@ def test_pipeline_stages_keep_clean_documents(spark, tmp_path):
     spark.createDataFrame([(1, passage)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     found = {r.doc_id for r in corpus_pipeline.run(spark, str(tmp_path)).collect()}
     assert found - {104} == set(range(12))
+
+
+DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
+
+
+def test_near_copies_with_repeated_and_null_ids(spark):
+    texts = [" ".join(f"w{n}x{k}" for k in range(30)) for n in range(5)]
+    rows = [(7, texts[0]), (7, texts[0]), (3, texts[0]), (8, texts[1]), (8, texts[1]), (8, texts[2])]
+    rows += [(None, texts[3]), (None, texts[4]), (None, texts[4]), (None, texts[1]), (9, ""), (9, ""), (10, None)]
+    docs = spark.createDataFrame([(i, t, "en", "web", 0) for i, t in rows], DOCUMENTS)
+    kept = corpus_pipeline.drop_near_copies(spark, docs, "").collect()
+    expected = [(3, texts[0]), (8, texts[1]), (8, texts[2]), (None, texts[3]), (None, texts[4]), (9, ""), (10, None)]
+    assert sorted(map(str, expected)) == sorted(str((r.doc_id, r.text)) for r in kept)
