@@ -18,15 +18,17 @@ from zipcast.llm.queries import held_out, piece_model, read
 from zipcast.llm.secrets import mask_secrets
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
-# Below this share of letters in its main language, a text is no prose in any.
-LEAST_LANGUAGE_SHARE = 0.3
 
 
 def keep_languages(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Drops documents without a language; fills in the language where it was not given."""
+    """Drops documents without a language; fills in the main language where none was given.
+
+    If there is no language to learn, documents with letters stay as they are.
+    """
     model = fit_language_model(docs.where(~held_out()))
-    judged = identify_languages(docs, model, COLUMNS)
-    kept = judged.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= LEAST_LANGUAGE_SHARE))
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}")).select(COLUMNS)
+    kept = identify_languages(docs, model, COLUMNS).where(F.col("lang_pred") != UNKNOWN)
     return kept.withColumn("lang", F.coalesce("lang", "lang_pred")).select(COLUMNS)
 
 

@@ -7,6 +7,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from zipcast.llm import near_copies
@@ -144,3 +145,16 @@ def test_near_copies_with_repeated_and_null_ids(spark):
     kept = corpus_pipeline.drop_near_copies(spark, docs, "").collect()
     expected = [(3, texts[0]), (8, texts[1]), (8, texts[2]), (None, texts[3]), (None, texts[4]), (9, ""), (10, None)]
     assert sorted(map(str, expected)) == sorted(str((r.doc_id, r.text)) for r in kept)
+
+
+def test_texts_in_many_languages_stay(spark):
+    words = {x: [f"{x}{a}{b}" for a in "aeiou" for b in "klmnp"] for x in ("br", "dw", "gl", "sk", "tv")}
+    draw = random.Random(4)
+    prose = {x: [" ".join(draw.choices(w, k=40)) for _ in range(12)] for x, w in words.items()}
+    rows = [(t, x) for x, texts in prose.items() for t in texts]
+    rows += [(" ".join(texts[0] for texts in prose.values()), None), ("12 !", None), ("", None), (None, None)]
+    docs = spark.createDataFrame([(i, t, x, "web", 0) for i, (t, x) in enumerate(rows)], DOCUMENTS)
+    kept = {r.doc_id: r.lang for r in corpus_pipeline.keep_languages(spark, docs, "").collect()}
+    assert set(kept) == set(range(61)) and kept[60] in words
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    assert {r.doc_id for r in corpus_pipeline.keep_languages(spark, unlabelled, "").collect()} == set(range(61))
