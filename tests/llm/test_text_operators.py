@@ -19,6 +19,7 @@ from zipcast.llm.language import fit_language_model, identify_languages, label_w
 from zipcast.llm.language_score import score_documents
 from zipcast.llm.personal_data import find_personal_data
 from zipcast.llm.pieces import PieceCodec, encode_texts, round_trip_digests
+from zipcast.llm.queries import document_scores
 from zipcast.llm.secrets import BASE_62, find_secrets, mask_secrets
 from zipcast.llm.url_filter import Rule, judge_urls
 
@@ -209,6 +210,13 @@ def test_backoff_scores_equal_direct_counts(spark):
             assert (row.n_words, row.log_score) == (len(own), pytest.approx(expected))
 
 
+def test_recombined_pairs_score_below_prose(spark, tmp_path):
+    texts = ["a b c"] * 5 + ["d b e"] * 5 + ["a b e"]
+    documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    scores = {r.doc_id: r.log_score for r in document_scores(spark, str(tmp_path)).collect()}
+    assert scores[10] < scores[0] - 1
+
+
 def test_empty_tables(spark):
     none = documents(spark, [])
     benchmark = spark.createDataFrame([], "item_id long, text string")

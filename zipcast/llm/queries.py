@@ -83,5 +83,5 @@ def document_pieces(spark: SparkSession, base: str) -> DataFrame:
 
 
 def document_scores(spark: SparkSession, base: str) -> DataFrame:
-    """How likely the words of every document are, given the counts of all documents."""
-    return score_documents(read(spark, base, "documents"))
+    """How likely the words of every document are after the two before them, given the counts of all documents."""
+    return score_documents(read(spark, base, "documents"), order=3)
