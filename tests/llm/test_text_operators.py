@@ -131,6 +131,16 @@ def test_contamination_equals_plain_search(spark):
             assert tuple(row)[1:] == expected
 
 
+def test_contamination_keeps_rows_with_repeated_and_null_ids(spark):
+    items = [(k, " ".join(f"w{k}x{n}" for n in range(13))) for k in range(6)]
+    rows = [(1, items[0][1]), (1, items[0][1]), (None, items[1][1]), (None, items[2][1] + " " + items[3][1]), (None, "clean"), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    for keep in (["doc_id"], ["doc_id", "text"]):
+        one, many = (find_contamination(docs, benchmark, keep=keep, block_bytes=size).collect() for size in (16_000_000, 100))
+        assert len(many) == len(rows) and sorted(map(str, one)) == sorted(map(str, many))
+
+
 def test_pieces_equal_the_library(spark):
     library = sentencepiece.SentencePieceProcessor(model_file=MODEL)
     parts = ["the", "an", " ", "  ", "\n", "é", "▁", "日本", "ｆ", "<s>", "0", ".", "&&&", "x²", "😀"]

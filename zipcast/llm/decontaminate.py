@@ -15,6 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from zipcast.llm.graph import stored
 from zipcast.llm.words import scan_texts
 
 WINDOW = 13
@@ -127,8 +128,8 @@ def find_contamination(
     that share an id count once.
 
     Tasks hold the patterns of at most `block_bytes` of item text. A larger
-    benchmark is searched for in blocks, whose hits are united per document
-    (there, rows that are equal in the columns `keep` count as one document).
+    benchmark is searched for in blocks, whose hits are united per row of
+    `documents`. Repeated rows, and rows with null ids, are judged each.
     """
     keep = keep or ["doc_id"]
     texts = benchmark.select(F.col(item).cast("string").alias("item"), F.col(item_text).cast("string").alias("text"))
@@ -136,17 +137,22 @@ def find_contamination(
     total = texts.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     blocks = 1 + total // block_bytes
     dealt = texts.withColumn("block", F.pmod(F.xxhash64("item", "text"), F.lit(blocks)))
-    found = None
+    found, keys = None, keep
+    if blocks > 1:
+        # Stored, so that a row has the same number in every block.
+        numbered = documents.select(*dict.fromkeys([*keep, text]), F.monotonically_increasing_id().alias("_row"))
+        documents, keys = stored(numbered, "numbered"), ["_row"]
     for block in range(blocks):
         rows = dealt.where(F.col("block") == block).select("item", F.col("text").cast("binary")).collect()
-        part = find_occurrences(documents, [(r[0], bytes(r[1])) for r in rows], window, keep, text)
+        part = find_occurrences(documents, [(r[0], bytes(r[1])) for r in rows], window, keys, text)
         found = part if found is None else found.unionAll(part)
     if blocks > 1:
         found = (
-            found.groupBy(*keep)
+            found.groupBy("_row")
             .agg(F.max("n_words").alias("n_words"), F.collect_list("hits").alias("h"), F.collect_set("items").alias("i"))
-            .select(*keep, "n_words", F.pandas_udf(united, "array<long>")("h").alias("hits"), F.array_distinct(F.flatten("i")).alias("items"))
+            .select("_row", "n_words", F.pandas_udf(united, "array<long>")("h").alias("hits"), F.array_distinct(F.flatten("i")).alias("items"))
         )
+        found = documents.select("_row", *keep).join(found, "_row")
     # Over start, end, start, end, the running difference ends at the sum of lengths.
     n_hit = F.aggregate("hits", F.lit(0).cast("long"), lambda total, x: x - total)
     counted = found.select(
