@@ -185,6 +185,20 @@ def test_languages_and_mixed_spans(spark):
     assert rows[6].lang_pred in ("en", "de") and all(0 <= r.score <= 1 for r in rows.values())
 
 
+def test_rare_languages_are_found_and_not_favoured(spark):
+    draw = random.Random(6)
+    ends = [a + b for a in "aeiou" for b in "klmnprstvz"]
+    # The first words of a language are in most of its texts, the last ones in few.
+    prose = lambda x: " ".join(x + ends[int(50 * draw.random() ** 6)] for _ in range(10))
+    common = ["bro", "dwi", "glu", "ska"]
+    labelled = [(prose(x), x) for x in common for _ in range(300)] + [(prose("tve"), "tve") for _ in range(6)]
+    model = fit_language_model(spark.createDataFrame(labelled, "text string, lang string"))
+    assert all(model.word_scores(x + end).argmax() == common.index(x) for x in common for end in ends)
+    texts = [(prose(x), x) for x in [*common, "tve"] for _ in range(10)]
+    found = {r.doc_id: r.lang_pred for r in identify_languages(documents(spark, [t for t, _ in texts]), model).collect()}
+    assert found == {k: x for k, (_, x) in enumerate(texts)}
+
+
 def test_viterbi_equals_trying_every_path():
     import itertools
 

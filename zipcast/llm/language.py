@@ -95,17 +95,21 @@ def fit_language_model(
     )
     table = seen[[f"n{k}" for k in range(len(languages))]].to_numpy(float)
     names = seen["feature"].tolist()
-    # The empty feature is in every row, so it counts them.
-    logs = np.log((table + 0.5) / (table[0] + 1))
+    # The empty feature is in every row, so it counts them. What a language was not seen
+    # to have gets the same small share in all, or those with few rows would win it.
+    logs = np.log(table / np.maximum(table[0], 1) + 0.5 / table[0].max())
     scores = (logs - logs.mean(1, keepdims=True)).clip(-MOST_PER_WORD, MOST_PER_WORD)
     scripts: dict[str, np.ndarray] = {}
     for name, row in zip(names, table):
         if name.isalpha():
             scripts[script_of(name[0])] = scripts.get(script_of(name[0]), 0) + row
+    # A language is seen in a script if it writes over 1% of its own words in it.
+    written = sum(scripts.values())
+    seen_in = {script: row > 0.01 * written for script, row in scripts.items()}
     return LanguageModel(
         languages,
         dict(zip(names[1:], scores[1:].astype(np.float32))),
-        {script: row > 0.01 * row.sum() for script, row in scripts.items()},
+        {script: row for script, row in seen_in.items() if row.any()},
     )
 
 
