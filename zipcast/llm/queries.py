@@ -8,10 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zipcast.llm.decontaminate import find_contamination
+from zipcast.llm.fill_in_middle import fill_in_middle, restored
 from zipcast.llm.language import fit_language_model, identify_languages
 from zipcast.llm.language_score import score_documents
+from zipcast.llm.lexical_search import search_documents
 from zipcast.llm.near_copies import find_near_copies
 from zipcast.llm.neighbours import nearest_neighbours
+from zipcast.llm.packing import pack_documents
 from zipcast.llm.personal_data import find_personal_data
 from zipcast.llm.pieces import round_trip_digests
 from zipcast.llm.secrets import find_secrets
@@ -39,6 +42,10 @@ def piece_model() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 
+def word_tokenizer() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
 def embedding_neighbours(spark: SparkSession, base: str) -> DataFrame:
     """The five nearest vectors to every fiftieth one, among all."""
     vectors = read(spark, base, "embeddings")
@@ -85,3 +92,23 @@ def document_pieces(spark: SparkSession, base: str) -> DataFrame:
 def document_scores(spark: SparkSession, base: str) -> DataFrame:
     """How likely the words of every document are after the two before them, given the counts of all documents."""
     return score_documents(read(spark, base, "documents"), order=3)
+
+
+def packed_documents(spark: SparkSession, base: str) -> DataFrame:
+    """All documents as token ids in training sequences: where each piece lies, and its checksum."""
+    pieces = pack_documents(read(spark, base, "documents"), word_tokenizer(), end_id=2)
+    length = (F.octet_length("ids") / 4).cast("long")
+    return pieces.select(
+        "doc_id", "start", length.alias("length"), F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def fill_in_middle_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Every document as a plain or fill-in-the-middle example, as digests of the example and of the text read back."""
+    return fill_in_middle(read(spark, base, "documents")).select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"), F.sha2(restored(), 256).alias("restored_sha256"))
+
+
+def benchmark_search(spark: SparkSession, base: str) -> DataFrame:
+    """The fifty documents that share most with each benchmark item."""
+    return search_documents(read(spark, base, "documents"), read(spark, base, "benchmark"))
