@@ -32,28 +32,30 @@ Piece = tuple[int, int, int]  # document, start in it, length
 class WordCodec:
     """Text to ids, packed as little-endian 32-bit integers, like the tokenizer gives for the whole text.
 
-    The tokenizer must part words at white space and a single mark after a
-    letter, and fold the case of ASCII letters, as word-level BPE files do.
-    Frequent words are then looked up. Control strings in a text are plain text.
+    The tokenizer must part words at white space and before a single mark after a
+    letter, and fold the case of letters, as word-level BPE files do. Frequent
+    words are then looked up. Control strings in a text are plain text.
     """
 
     def __init__(self, tokenizer_file: str):
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.tokenizer.encode_special_tokens = True
         self.words = BoundedCache(self.encode_word, 400_000)
-
-    def tokenized(self, text: str) -> bytes:
-        ids = self.tokenizer.encode(text, add_special_tokens=False).ids
-        return pack_ids(f"<{len(ids)}I", *ids)
+        # How the tokenizer spells each Western letter. A word of such letters goes straight
+        # to its merges, which takes a quarter of the time.
+        letters = [c for c in map(chr, range(256)) if c.isalpha()]
+        self.spelling = {ord(c): self.tokenizer.pre_tokenizer.pre_tokenize_str(c.lower())[0][0] for c in letters}
 
     def encode_word(self, word: bytes) -> bytes:
-        if word[-1] in MARKS:
-            before = word[:-1].decode()[-1:]
-            if normalize("NFC", before).lower().isalpha():  # as a few letters turn into a letter and a mark
-                return self.words[word[:-1]] + self.words[word[-1:]]
-        if word.isascii() and (low := word.lower()) != word:
-            return self.words[low]
-        return self.tokenized(word.decode())
+        text = word.decode()
+        if text.isalpha() and max(text) < "\u0100":
+            ids = [token.id for token in self.tokenizer.model.tokenize(text.translate(self.spelling))]
+        # A few letters turn into a letter and a mark, which would join the next one.
+        elif word[-1] in MARKS and normalize("NFC", text[-2:-1]).lower().isalpha():
+            return self.words[word[:-1]] + self.words[word[-1:]]
+        else:
+            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+        return pack_ids(f"<{len(ids)}I", *ids)
 
     def encode(self, text: bytes) -> bytes:
         return b"".join(map(self.words.__getitem__, text.split()))
