@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from compare import spark_rows
 from pyspark.sql import functions as F
 
 from zipcast.plans import jobs
-from zipcast.plans.storage import VersionedTable, upsert
+from zipcast.plans.catalog import Publisher
+from zipcast.plans.persist import write_and_check
+from zipcast.plans.storage import VersionedTable, append_missing_partitions, upsert, write_attempt
+from zipcast.schemas import TABLE_KEYS
 from zipcast.sources.raw import read_raw
 from zipcast.sources.tracker import zip_supply
 from zipcast.streaming.crime import run_crime_stream
@@ -91,9 +95,10 @@ def test_upsert_rejects_repeated_batch_keys(spark, scratch_dir):
 def test_missing_years_resume_without_doubling(spark, tiny, scratch_dir):
     store = os.path.join(scratch_dir, "crime_by_year")
     full = jobs.ingest_crime(spark, tiny)
-    # A year folder without its commit marker counts as absent and is redone.
-    years = sorted(r[0] for r in full.select("year").distinct().collect())
-    os.makedirs(os.path.join(store, f"year={years[0]}"))
+    # A write without its commit marker counts as absent and is redone.
+    half = full.where("year % 2 = 0")
+    half.write.partitionBy("year").parquet(os.path.join(store, "attempt=astopped"))
+    os.rename(os.path.join(store, "attempt=astopped", "_SUCCESS"), os.path.join(scratch_dir, "marker"))
     first = jobs.load_missing_years(spark, tiny, store)
     assert same(first, full)
     before = sorted(os.listdir(store))
@@ -102,23 +107,69 @@ def test_missing_years_resume_without_doubling(spark, tiny, scratch_dir):
     assert sorted(os.listdir(store)) == before
 
 
-def test_declare_and_write_tables(spark, scratch_dir):
-    from zipcast.plans.storage import create_tables, write_table
-    from zipcast.schemas import PROCESSED_SCHEMAS
-
-    root = os.path.join(scratch_dir, "db")
-    assert set(create_tables(spark, root, PROCESSED_SCHEMAS)) == set(PROCESSED_SCHEMAS)
-    assert create_tables(spark, root, PROCESSED_SCHEMAS) == []
-    table = VersionedTable(spark, os.path.join(root, "zhvi"))
-    rows = spark.createDataFrame([("501", 2020, 1, 1.0)],
-                                 "zipcode string, year int, month int, zhvi double")
-    assert write_table(rows, table)
-    assert not write_table(rows.limit(0), table)
-    assert [tuple(r) for r in table.read().collect()] == [("00501", 2020, 1, 1.0)]
-    assert write_table(rows, table, "append")
-    assert table.read().count() == 2
-    master = VersionedTable(spark, os.path.join(root, "master")).read()
-    assert master.columns[-1] == "target_zhvi_6m_pct" and master.count() == 0
+def test_a_year_without_rows_is_tried_again(spark, scratch_dir):
+    landed = {2020: 2, 2021: 0}
+
+    def build(years: list[int]):
+        rows = [(y, n) for y in years for n in range(landed[y])]
+        return spark.createDataFrame(rows, "year int, n int")
+
+    def load():
+        return sorted((r.year, r.n) for r in append_missing_partitions(
+            spark, os.path.join(scratch_dir, "t"), "year", list(landed), build).collect())
+
+    assert load() == [(2020, 0), (2020, 1)]
+    landed.update({2020: 5, 2021: 1})
+    assert load() == [(2020, 0), (2020, 1), (2021, 0)]
+
+
+def test_repeated_tracker_rows_count_once(spark, scratch_dir):
+    """Newest rows of 10, a verbatim repeat of it, and 20 sales give 15, however they arrive."""
+    def sold(count: float, note: str | None = "a", other: str | None = None) -> tuple:
+        return ("zip code", "All Residential", "TX", "Zip Code: 75201", dt.date(2020, 5, 1),
+                dt.datetime(2020, 9, 1), float(count), float(count), None, note, other)
+
+    columns = ("region_type string, property_type string, state_code string, region string, "
+               "period_begin date, last_updated timestamp_ntz, homes_sold double, new_listings double, "
+               "inventory double, note string, other string")
+    geo = spark.createDataFrame([("75201",)], "zcta5 string")
+    landing, state, ck = (os.path.join(scratch_dir, x) for x in ("landing", "state", "ck"))
+    table = VersionedTable(spark, os.path.join(scratch_dir, "supply"))
+    for number, batch in enumerate([[sold(10)], [sold(10), sold(20)], [sold(20), sold(10)]]):
+        spark.createDataFrame(batch, columns).write.parquet(os.path.join(landing, str(number)))
+        streamed = run_zip_supply_stream(spark, os.path.join(landing, "*"), geo, state, ck)
+        whole = zip_supply(spark.read.parquet(os.path.join(landing, "*")), geo)
+        stored = upsert(table, whole, ["zipcode", "year", "month"])
+        want = [("75201", 2020, 5, 10.0 if not number else 15.0, 10.0 if not number else 15.0, None)]
+        assert spark_rows(streamed) == spark_rows(whole) == spark_rows(stored) == want
+    # Rows that differ in a column which is not used are two rows, also where nulls change places.
+    moved = spark.createDataFrame([sold(10, "a", None), sold(10, None, "a"), sold(40)], columns)
+    assert zip_supply(moved.union(moved), geo).first().sales_count == 20.0
+
+
+def test_published_tables_keep_complete_unique_keys(spark, scratch_dir):
+    publisher = Publisher(spark, f"{scratch_dir}/tables", "made_up_tables")
+    rows = spark.createDataFrame(
+        [("501", 2020, 1, 1.0), ("00501", 2020, 1, 2.0), ("00501", 2020, 2, None), (None, 2020, 1, 3.0)],
+        "zipcode string, year int, month int, zhvi double")
+    sales = spark.createDataFrame([("A, TX", 2020, 1, 5.0)], "metro string, year int, month int, sales_count double")
+
+    def publish(zhvi):
+        report = publisher.publish({"zhvi": lambda: zhvi, "sales": lambda: sales}).collect()
+        return {r.table_name: (r.row_count, r.set_aside) for r in report}, publisher.files("zhvi").versions()
+
+    empty = dict.fromkeys(TABLE_KEYS, (0, 0))
+    want = empty | {"zhvi": (2, 2), "sales": (1, 0)}
+    assert publish(rows) == (want, [1, 2])
+    assert publish(rows) == (want, [1, 2])  # a repeated run writes nothing
+    assert publish(rows.limit(0))[0]["zhvi"] == (2, 0)  # nor does an empty source
+    stored = spark.table("made_up_tables.zhvi")
+    assert spark_rows(stored.orderBy("month")) == [("00501", 2020, 1, 2.0), ("00501", 2020, 2, None)]
+    assert spark.table("made_up_tables.master").columns[-1] == "target_zhvi_6m_pct"
+    for table in TABLE_KEYS:
+        spark.sql(f"DROP TABLE made_up_tables.{table}")
+    # Another session finds the files again.
+    assert publish(rows) == (want, [1, 2])
 
 
 def test_persist_round_trip_and_empty_master(spark, tiny):
@@ -140,6 +191,15 @@ def test_persist_round_trip_and_empty_master(spark, tiny):
     assert "master" not in list_dirs(spark, f"{empty.root}/persisted")
 
 
+def test_one_changed_row_is_found(spark, scratch_dir, monkeypatch):
+    rows = spark.createDataFrame([(1, None), (1, None), (2, 0.5)], "a int, b double")
+    assert write_and_check(rows, f"{scratch_dir}/a") == (3, True)
+    changed = spark.createDataFrame([(1, None), (2, None), (2, 0.5)], "a int, b double")
+    monkeypatch.setattr("zipcast.plans.persist.write_attempt", lambda df, folder: (
+        df.count(), write_attempt(changed, folder))[1])
+    assert write_and_check(rows, f"{scratch_dir}/b") == (3, False)
+
+
 def test_parameterized_sql(spark, tiny):
     out = jobs.sql_query(spark, tiny, "SELECT count(*) AS n FROM master WHERE year >= :y",
                          {"y": 2020})

@@ -24,13 +24,10 @@ def test_tracker_filters_reach_the_scan(spark, tiny):
     text = plan_text(HousingData(spark, tiny).zip_supply())
     assert ("PushedFilters: [IsNotNull(region_type), IsNotNull(property_type), "
             "EqualTo(region_type,zip code), EqualTo(property_type,All Residential)]") in text
-    assert ("ReadSchema: struct<period_begin:date,region_type:string,region:string,"
-            "property_type:string,homes_sold:float,new_listings:float,inventory:float,"
-            "last_updated:timestamp_ntz>") in text
 
 
-def test_master_windows_are_per_zip(spark, tiny):
-    text = plan_text(jobs.price_momentum(spark, tiny))
-    assert "+- Window (" in text
-    assert "hashpartitioning(zipcode" in text
-    assert "SinglePartition" not in text
+def test_windows_and_aggregates_per_zip_move_no_row(spark, tiny):
+    for job in (jobs.price_momentum, jobs.driver_lags, jobs.rolling_stats, jobs.rolling_macro,
+                jobs.year_over_year, jobs.zip_market_scorecard, jobs.latest_snapshot):
+        text = plan_text(job(spark, tiny))
+        assert "Exchange" not in text and "Bucketed: true" in text, job.__name__

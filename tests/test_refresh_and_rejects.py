@@ -9,10 +9,13 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
+from zipcast.functions.columns import rows_digest
 from zipcast.models.backtest import backtest_forecasts, backtest_scores, dated_rows
 from zipcast.models.forest import ForestSettings
 from zipcast.models.percent import value_from_percent
 from zipcast.models.split import leak_free_training_set, time_split
+from zipcast.operators.features import build_master
+from zipcast.operators.panel import build_panel
 from zipcast.plans import jobs
 from zipcast.plans.refresh import master_changes, refresh_master
 from zipcast.plans.storage import VersionedTable
@@ -66,13 +69,42 @@ def test_changed_rows(spark):
         (1, "changed", 5.0, 5.0), (4, "added", None, 7.0)]
 
 
-def test_a_repeated_refresh_changes_nothing(spark, scratch_dir):
-    table = VersionedTable(spark, f"{scratch_dir}/master")
-    table.write(master(spark, months(1, 3)))
-    newer = master(spark, months(1, 4))
-    assert refresh_master(table, newer).count() == 1
-    assert refresh_master(table, newer).count() == 0
-    assert table.current_version() == 2 and table.read().count() == 4
+def test_a_refresh_builds_only_changed_zips(spark, small, scratch_dir, monkeypatch):
+    inputs = jobs.layers(spark, small).panel_inputs()
+    table, built = VersionedTable(spark, f"{scratch_dir}/master"), []
+
+    def spy(**tables):
+        built.append({r.zipcode for r in tables["zhvi"].select("zipcode").distinct().collect()})
+        return build_panel(**tables)
+
+    monkeypatch.setattr("zipcast.plans.refresh.build_panel", spy)
+
+    def refresh(inputs):
+        changes = refresh_master(table, inputs).collect()
+        whole = build_master(build_panel(**inputs))
+        same = [F.count(F.lit(1)), rows_digest(whole.columns)]
+        assert whole.agg(*same).first() == table.read().agg(*same).first()
+        return {(r.zipcode, r.year, r.month): r.change for r in changes}
+
+    first = refresh(inputs)
+    zips = {key[0] for key in first}
+    assert len(first) == table.read().count() and set(first.values()) == {"added"}
+    assert refresh(inputs) == {} and table.current_version() == 1 and len(built) == 1
+
+    # One new value, one ZIP that is gone, and one new school rating.
+    priced, gone, schooled = sorted(zips)[:3]
+    moved = inputs["zhvi"].withColumn("zhvi", F.when(
+        (F.col("zipcode") == priced) & (F.col("year") == 2020) & (F.col("month") == 6), 1.0).otherwise(F.col("zhvi")))
+    rating = spark.createDataFrame([(schooled, "made up", 2020, 99.0)], inputs["schools"].schema)
+    changed = refresh(inputs | {"zhvi": moved.where(F.col("zipcode") != gone),
+                                "schools": inputs["schools"].unionByName(rating)})
+    assert built[-1] == {priced, schooled} and changed[priced, 2020, 6] == "changed"
+    assert {key[0] for key in changed} == {priced, schooled} and table.current_version() == 2
+
+    # A month's rate counts for all ZIPs with a value in it.
+    rates = inputs["mortgage_rates"].where("year < 2026")
+    refresh(inputs | {"mortgage_rates": rates})
+    assert built[-1] >= {gone, priced, schooled} and table.current_version() == 3
 
 
 def reasons(df) -> list:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from zipcast.operators.market import rent_to_price
 from zipcast.operators.profile import profile_nulls
 from zipcast.operators.regions import region_trends
-from zipcast.plans.storage import source_fingerprint
+from zipcast.plans.storage import source_stamps
 from zipcast.sources.payloads import flatten_crime_summary
 
 
@@ -59,7 +59,10 @@ def test_text_after_a_crime_body_discards_the_payload(spark):
 def test_a_new_file_changes_the_key_of_stored_results(spark, scratch_dir):
     base = f"file://{scratch_dir}"
     spark.range(3).write.parquet(f"{base}/zip_geo.parquet")
-    before = source_fingerprint(spark, base, ["zip_geo", "absent"])
-    assert before == source_fingerprint(spark, base, ["zip_geo", "absent"])
+    spark.range(3).write.parquet(f"{base}/rents.parquet")
+    names = ["zip_geo", "rents", "absent"]
+    before = source_stamps(spark, base, names)
+    assert before == source_stamps(spark, base, names) and before["absent"] == ""
     spark.range(3).write.mode("append").parquet(f"{base}/zip_geo.parquet")
-    assert before != source_fingerprint(spark, base, ["zip_geo", "absent"])
+    after = source_stamps(spark, base, names)
+    assert after["zip_geo"] != before["zip_geo"] and after["rents"] == before["rents"]

@@ -57,3 +57,16 @@ def month_of_index(idx: Column) -> Column:
 
 def year_of_index(idx: Column) -> Column:
     return F.floor(idx / F.lit(12)).cast("int")
+
+
+def row_hash(columns: list[str]) -> Column:
+    """A 64-bit hash of a row. Nulls add nothing to Spark's hash, so where they are is hashed too."""
+    return F.xxhash64(*columns, F.array(*[F.col(c).isNull() for c in columns]))
+
+
+def rows_digest(columns: list[str]) -> Column:
+    """An aggregate that tells whether two tables hold the same rows, in whatever order.
+
+    It is a sum, so tasks combine their shares; repeated rows count.
+    """
+    return F.coalesce(F.sum(row_hash(columns).cast("decimal(20,0)")), F.lit(0)).cast("decimal(38,0)")

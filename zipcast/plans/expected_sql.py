@@ -38,7 +38,8 @@ WITH r AS (
          CAST(year(period_begin) AS INT) AS year, CAST(month(period_begin) AS INT) AS month,
          last_updated, CAST(homes_sold AS DOUBLE) AS hs, CAST(new_listings AS DOUBLE) AS nl,
          CAST(inventory AS DOUBLE) AS inv
-  FROM market_tracker WHERE region_type = 'zip code' AND property_type = 'All Residential'
+  FROM (SELECT DISTINCT * FROM market_tracker)
+  WHERE region_type = 'zip code' AND property_type = 'All Residential'
 ), k AS (
   SELECT *, max(last_updated) OVER (PARTITION BY zipcode, year, month) AS newest FROM r
   WHERE zipcode <> '' AND zipcode IN (SELECT zcta5 FROM zip_geo WHERE zcta5 IS NOT NULL)

@@ -17,6 +17,7 @@ from zipcast.models import forecast as fc
 from zipcast.models import backtest, metrics, percent, split, training, tuning
 from zipcast.models.forest import ForestSettings, ModelStore
 from zipcast.operators import features, market, profile, regions
+from zipcast.plans.catalog import Publisher
 from zipcast.plans.layers import StoredLayers
 from zipcast.plans.storage import append_missing_partitions, materialize
 from zipcast.schemas import LEVEL_TARGETS, PROCESSED_SCHEMAS
@@ -80,9 +81,8 @@ def ingest_school_ratings(spark: SparkSession, base: str) -> DataFrame:
 
 
 def ingest_crime(spark: SparkSession, base: str) -> DataFrame:
-    """Crime payloads fanned out to ZIPs, stored as violent and property tables."""
-    stored = layers(spark, base)
-    return stored.crime_table("violent").unionByName(stored.crime_table("property"))
+    """Crime payloads fanned out to ZIPs: violent and property rows, stored by kind."""
+    return layers(spark, base).table("crime")
 
 
 # -- scans and flattening of single sources -----------------------------------
@@ -296,7 +296,7 @@ def directional_accuracy(spark: SparkSession, base: str) -> DataFrame:
 
 def model_store(spark: SparkSession, base: str, settings: ForestSettings = DEFAULT_FOREST,
                 kind: str = "trained") -> ModelStore:
-    key = fingerprint(layers(spark, base).root, settings)
+    key = fingerprint(layers(spark, base).key("master"), settings)
     return ModelStore(spark, f"{work_dir(spark)}/models/{key}/{kind}")
 
 
@@ -366,7 +366,7 @@ def forecast_backtest(spark: SparkSession, base: str,
                       settings: ForestSettings = DEFAULT_FOREST) -> DataFrame:
     """Monthly error of forecasts made year by year; the forecasts themselves are stored."""
     stored = layers(spark, base)
-    path = f"{work_dir(spark)}/backtest/{fingerprint(stored.root, settings)}"
+    path = f"{work_dir(spark)}/backtest/{fingerprint(stored.key("master"), settings)}"
     return backtest.backtest_scores(materialize(
         spark, path, lambda: backtest.backtest_forecasts(stored.master(), settings)))
 
@@ -382,7 +382,7 @@ def percent_target_forecasts(spark: SparkSession, base: str,
 def search_results(spark: SparkSession, base: str, n_candidates: int = 25,
                    seed: int = 42) -> DataFrame:
     """The stored random search of the level targets (run once per input)."""
-    key = fingerprint(layers(spark, base).root, n_candidates, seed, tuning.SEARCH_FOREST)
+    key = fingerprint(layers(spark, base).key("master"), n_candidates, seed, tuning.SEARCH_FOREST)
     return materialize(spark, f"{work_dir(spark)}/search/{key}", lambda: tuning.random_search(
         master_of(spark, base), n_candidates=n_candidates, seed=seed))
 
@@ -404,6 +404,17 @@ def tune_forecast_models(spark: SparkSession, base: str) -> DataFrame:
 
 # -- storage jobs ---------------------------------------------------------------------------
 
+def publish_tables(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """Declare the twelve tables in the catalog with their keys and fill them from the stored results."""
+    stored = layers(spark, base)
+    sources = {name: lambda name=name: stored.table(name) for name in
+               ["zhvi", "sales", "rent", "mortgage_rates", "unemployment", "median_income", "school_ratings"]}
+    sources |= {f"crime_{kind}": lambda kind=kind: stored.crime_table(kind) for kind in ("violent", "property")}
+    return Publisher(spark, root or f"{progress_root(spark, base)}/published").publish(
+        sources | {"master": stored.master})
+
+
+
 def progress_root(spark: SparkSession, base: str) -> str:
     """Where jobs that continue keep their progress: one fixed folder per landing
     folder, so that newly landed files do not start them afresh."""
@@ -411,9 +422,9 @@ def progress_root(spark: SparkSession, base: str) -> str:
 
 
 def load_missing_years(spark: SparkSession, base: str, store: str | None = None) -> DataFrame:
-    """Ingest only the crime years not yet stored, one appended partition per year."""
+    """Ingest only the crime years not yet stored, one appended partition per year with rows."""
     stored = layers(spark, base)
-    path = store or f"{progress_root(spark, base)}/crime_by_year"
+    path = store or f"{progress_root(spark, base)}/crime_years"
     crime_payloads = read_raw(spark, base, "crime_payloads")
     years = [r[0] for r in crime_payloads.select("data_year").distinct().collect()]
     bridge = stored.data.agency_zips()
@@ -453,13 +464,13 @@ def persist_layers(spark: SparkSession, base: str) -> DataFrame:
 
 def sql_query(spark: SparkSession, base: str, sql: str | None = None,
               args: dict | None = None) -> DataFrame:
-    """Run parameterized SQL over the stored tables (registered as temporary views)."""
+    """Run parameterized SQL over the stored tables that it names (registered as temporary views)."""
     from zipcast.plans.persist import register_views
 
-    register_views(layers(spark, base))
     if sql is None:
         sql = YEARLY_VALUE_SQL
         args = {"year_start": 2015, "year_end": 2024} if args is None else args
+    register_views(layers(spark, base), sql)
     return spark.sql(sql, args=args or {})
 
 
@@ -477,7 +488,7 @@ ORDER BY zipcode, year
 
 def stream_zip_supply(spark: SparkSession, base: str, landing: str | None = None) -> DataFrame:
     """Maintain ZIP supply from tracker files as they land (all present files here)."""
-    root = f"{progress_root(spark, base)}/zip_supply"
+    root = f"{progress_root(spark, base)}/distinct_zip_supply"
     landing = landing or table_path(base, "market_tracker*")
     return run_zip_supply_stream(spark, landing, read_raw(spark, base, "zip_geo"),
                                  f"{root}/state", f"{root}/checkpoint")

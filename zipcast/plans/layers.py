@@ -2,9 +2,9 @@
 
 ``HousingData`` names each processed table as a lazy DataFrame built from the
 raw tables. ``StoredLayers`` writes each one once under the session's work
-folder (keyed by a fingerprint of the inputs and settings) and reads it back,
-so the many jobs that start from master share one computation and a short
-lineage.
+folder and reads it back, so the many jobs that start from master share one
+computation and a short lineage. A stored table is keyed by the landed tables
+it reads: a new crime file leaves stored home values alone.
 """
 
 from __future__ import annotations
@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 
 from zipcast.operators.features import build_master
 from zipcast.operators.panel import build_panel
-from zipcast.plans.storage import materialize, source_fingerprint
+from zipcast.plans.catalog import materialize_by_zip
+from zipcast.plans.storage import materialize, source_stamps
+from zipcast.schemas import PROCESSED_SCHEMAS
 from zipcast.session import fingerprint, work_dir
 from zipcast.sources import lookups, payloads, rates, schools, tracker, wide
 from zipcast.sources.raw import RAW_TABLES, read_raw
@@ -80,8 +82,21 @@ class HousingData:
         return payloads.crime_rows(self.raw("crime_payloads"), self.agency_zips())
 
 
-PROCESSED = ["zhvi", "rent", "sales", "zip_supply", "mortgage_rates", "unemployment",
-             "median_income", "school_ratings", "crime"]
+# The landed tables that each stored table is made from.
+READS = {
+    "zhvi": ["home_values"],
+    "rent": ["rents"],
+    "sales": ["metro_sales"],
+    "zip_supply": ["market_tracker", "zip_geo"],
+    "mortgage_rates": ["rate_sheet"],
+    "unemployment": ["labor_payloads"],
+    "median_income": ["census_payloads"],
+    "school_ratings": ["school_ratings", "campus_directory"],
+    "crime": ["crime_payloads", "zip_geo", "agency_cities"],
+}
+PANEL_TABLES = ["zhvi", "zip_supply", "mortgage_rates", "unemployment", "median_income",
+                "school_ratings", "crime"]
+READS["master"] = sorted({raw for name in PANEL_TABLES for raw in READS[name]})
 
 
 class StoredLayers:
@@ -90,39 +105,55 @@ class StoredLayers:
     def __init__(self, spark: SparkSession, base: str, region: Region | None = None):
         self.spark = spark
         self.data = HousingData(spark, base, region or Region())
-        key = fingerprint(source_fingerprint(spark, base, RAW_TABLES), self.data.region)
-        self.root = f"{work_dir(spark)}/layers/{key}"
+        self.stamps: dict[str, str] = {}
 
-    def _stored(self, name: str, build) -> DataFrame:
-        return materialize(self.spark, f"{self.root}/{name}", build)
+    def key(self, name: str | None = None) -> str:
+        """What a stored table depends on, or any result of all landed tables."""
+        reads = READS[name] if name else RAW_TABLES
+        if missing := [raw for raw in reads if raw not in self.stamps]:
+            self.stamps |= source_stamps(self.spark, self.data.base, missing)
+        return fingerprint(*[self.stamps[raw] for raw in reads], self.data.region)
+
+    def folder(self, name: str) -> str:
+        return f"{work_dir(self.spark)}/layers/{name}/{self.key(name)}"
+
+    @property
+    def root(self) -> str:
+        """A folder for results that may read any landed table."""
+        return f"{work_dir(self.spark)}/layers/all/{self.key()}"
 
     def table(self, name: str) -> DataFrame:
-        return self._stored(name, getattr(self.data, name))
+        """A stored processed table. Crime rows lie in one partition for each kind."""
+        build = getattr(self.data, name)
+        if name != "crime":
+            return materialize(self.spark, self.folder(name), build)
+        schema = PROCESSED_SCHEMAS[name]
+        columns = self.spark.createDataFrame([], schema).columns
+        return materialize(self.spark, self.folder(name), build, ["kind"], schema).select(columns)
 
     def crime_table(self, kind: str) -> DataFrame:
-        """The stored crime_violent or crime_property table."""
-        return self._stored(f"crime_{kind}",
-                            lambda: self.table("crime").where(F.col("kind") == kind))
+        """The violent or property partition of the stored crime table."""
+        return self.table("crime").where(F.col("kind") == kind)
 
     def region_unemployment(self) -> DataFrame:
         return self.table("unemployment").where(
             F.col("county_geoid") == self.data.region.county_geoid)
 
-    def panel_plan(self) -> DataFrame:
-        return build_panel(
-            self.table("zhvi"), self.table("zip_supply"), self.table("mortgage_rates"),
-            self.region_unemployment(), self.table("median_income"),
-            self.table("school_ratings"), self.table("crime"),
-        )
+    def panel_inputs(self) -> dict[str, DataFrame]:
+        """The stored tables that the panel joins, by the names that ``build_panel`` gives them."""
+        tables = {name: self.table(name) for name in PANEL_TABLES if name != "unemployment"}
+        tables["schools"] = tables.pop("school_ratings")
+        return tables | {"unemployment": self.region_unemployment()}
 
     def panel(self) -> DataFrame:
-        return self._stored("panel", self.panel_plan)
+        return materialize(self.spark, f"{self.folder('master')}/panel",
+                           lambda: build_panel(**self.panel_inputs()))
 
     def master(self) -> DataFrame:
-        """The stored master table; building an empty master is an error."""
+        """The stored master table, in buckets of ZIPs; building an empty master is an error."""
         def build() -> DataFrame:
             panel = self.panel()
             if panel.isEmpty():  # master has one row per panel row
                 raise ValueError("master table would be empty; nothing written")
             return build_master(panel)
-        return self._stored("master", build)
+        return materialize_by_zip(self.spark, f"{self.folder('master')}/master", build)

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import re
+
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from zipcast.functions.columns import rows_digest
 from zipcast.operators.features import build_master
 from zipcast.plans.layers import StoredLayers
 from zipcast.plans.storage import write_attempt
@@ -13,58 +16,43 @@ PERSISTED = ["zhvi", "zip_supply", "mortgage_rates", "unemployment", "median_inc
              "school_ratings", "crime"]
 
 
-def same_rows(a: DataFrame, b: DataFrame) -> bool:
-    """Equal as multisets of rows with the same column names and types.
+def write_and_check(df: DataFrame, folder: str) -> tuple[int, bool]:
+    """Write ``df`` and read it back; returns the rows read and whether they are those written.
 
-    Both sides are counted per distinct row and matched with a null-safe full
-    outer join; any row whose counts differ is a mismatch.
+    The rows are counted and digested while they are written, so ``df`` is computed
+    once; then the stored files are. Column names and types count too.
     """
-    if a.schema.simpleString() != b.schema.simpleString():
-        return False
-    cols = a.columns
-    left = a.groupBy(*cols).agg(F.count(F.lit(1)).alias("__n_left"))
-    right = b.groupBy(*cols).agg(F.count(F.lit(1)).alias("__n_right"))
-    right = right.select(*[F.col(c).alias(f"__r_{c}") for c in cols], "__n_right")
-    cond = None
-    for c in cols:
-        term = F.col(c).eqNullSafe(F.col(f"__r_{c}"))
-        cond = term if cond is None else cond & term
-    joined = left.join(right, cond, "full")
-    differ = ~F.col("__n_left").eqNullSafe(F.col("__n_right"))
-    return joined.where(differ).isEmpty()
+    content = F.count(F.lit(1)).alias("rows"), rows_digest(df.columns).alias("digest")
+    written = Observation()
+    back = df.sparkSession.read.parquet(write_attempt(df.observe(written, *content), folder))
+    read = back.agg(*content).first().asDict()
+    return read["rows"], read == written.get and back.schema.simpleString() == df.schema.simpleString()
 
 
 def persist_and_check(stored: StoredLayers) -> DataFrame:
     """Write each processed table and master, read it back, and compare.
 
-    Master is computed first; an empty master fails the job before anything
-    is written for it.
+    An empty master fails the job before anything is written.
     """
-    spark = stored.spark
-    root = f"{stored.root}/persisted"  # each run saves into new attempt folders
     computed = {name: getattr(stored.data, name)() for name in PERSISTED}
     computed["master"] = build_master(stored.panel())
     if computed["master"].isEmpty():
         raise ValueError("master has no rows; it is not saved")
-    rows = []
-    for name, df in computed.items():
-        back = spark.read.parquet(write_attempt(df, f"{root}/{name}"))
-        rows.append((name, back.count(), same_rows(df, back)))
-    return spark.createDataFrame(rows, "table_name string, row_count bigint, same boolean")
-
+    rows = [(name, *write_and_check(df, f"{stored.root}/persisted/{name}")) for name, df in computed.items()]
+    return stored.spark.createDataFrame(rows, "table_name string, row_count bigint, same boolean")
 
-def register_views(stored: StoredLayers) -> list[str]:
-    """Register the stored tables, panel and master as temporary views."""
-    names = []
-    for name in ["zhvi", "rent", "sales", "zip_supply", "mortgage_rates", "unemployment",
-                 "median_income", "school_ratings"]:
-        stored.table(name).createOrReplaceTempView(name)
-        names.append(name)
-    for kind in ("violent", "property"):
-        stored.crime_table(kind).createOrReplaceTempView(f"crime_{kind}")
-        names.append(f"crime_{kind}")
-    stored.panel().createOrReplaceTempView("panel")
-    stored.master().createOrReplaceTempView("master")
-    return names + ["panel", "master"]
 
+def register_views(stored: StoredLayers, sql: str) -> list[str]:
+    """Register the stored tables that a statement names as temporary views; returns them.
 
+    Tables that it does not name are neither built nor read.
+    """
+    tables = {name: lambda name=name: stored.table(name) for name in
+              ["zhvi", "rent", "sales", "zip_supply", "mortgage_rates", "unemployment",
+               "median_income", "school_ratings"]}
+    tables |= {f"crime_{kind}": lambda kind=kind: stored.crime_table(kind) for kind in ("violent", "property")}
+    tables |= {"panel": stored.panel, "master": stored.master}
+    named = [name for name in tables if re.search(rf"\b{name}\b", sql, re.IGNORECASE)]
+    for name in named:
+        tables[name]().createOrReplaceTempView(name)
+    return named

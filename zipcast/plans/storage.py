@@ -17,6 +17,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from zipcast.functions.columns import rows_digest
 from zipcast.session import fingerprint
 
 
@@ -48,23 +49,28 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(jpath) if s.isDirectory())
 
 
-def source_fingerprint(spark: SparkSession, base: str, names: list[str]) -> str:
-    """Hash of the input tables a job reads: path, size and time of every file.
+def source_stamps(spark: SparkSession, base: str, names: list[str]) -> dict[str, str]:
+    """For each landed table, a hash of the path, size and time of its files.
 
-    Stored results are keyed by it, so a changed input never reuses an old
-    result, on whatever storage it lies.
+    Stored results are keyed by the stamps of the tables they read, so a changed
+    input never reuses an old result, and leaves the results of other inputs
+    alone. Spark lists the files of all tables that are folders in one job; only
+    one row per table reaches the driver. An absent table has an empty stamp.
     """
-    parts: list[object] = [base.rstrip("/")]
-    for name in sorted(names):
+    stamps, folders = dict.fromkeys(names, ""), []
+    for name in names:
         fs, jpath = _fs(spark, f"{base.rstrip('/')}/{name}.parquet")
         if fs.exists(jpath):
-            files = fs.listFiles(jpath, True)
-            found = []
-            while files.hasNext():
-                f = files.next()
-                found.append((f.getPath().toString(), f.getLen(), f.getModificationTime()))
-            parts.append((name, sorted(found)))
-    return fingerprint(*parts)
+            status = fs.getFileStatus(jpath)
+            stamps[name] = fingerprint(base.rstrip("/"), name, status.getLen(), status.getModificationTime())
+            if status.isDirectory():
+                folders.append(f"{base.rstrip('/')}/{name}.parquet")
+    if folders:
+        files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folders).select(
+            F.regexp_extract("path", r"/([^/]+)\.parquet/", 1).alias("name"), "path", "length", "modificationTime")
+        for row in files.groupBy("name").agg(rows_digest(["path", "length", "modificationTime"]).alias("files")).collect():
+            stamps[row["name"]] = fingerprint(base.rstrip("/"), row["name"], row["files"])
+    return stamps
 
 
 def new_attempt(folder: str) -> str:
@@ -91,16 +97,19 @@ def write_attempt(df: DataFrame, folder: str, partition_by: list[str] | None = N
     return path
 
 
-def materialize(spark: SparkSession, path: str, build: Callable[[], DataFrame]) -> DataFrame:
+def materialize(spark: SparkSession, path: str, build: Callable[[], DataFrame],
+                partition_by: list[str] | None = None, schema: str | None = None) -> DataFrame:
     """The table stored under ``path``, writing it from ``build()`` first if needed.
 
     Reading back the written table cuts the lineage, so later jobs start from
-    stored files instead of recomputing the plan.
+    stored files instead of recomputing the plan. A partitioned table needs its
+    ``schema``, as one without rows has no files.
     """
     found = committed_attempt(spark, path)
     if found is None:
-        found = write_attempt(build(), path)
-    return spark.read.parquet(found)
+        found = write_attempt(build(), path, partition_by)
+    reader = spark.read.schema(schema) if schema else spark.read
+    return reader.parquet(found)
 
 
 class VersionedTable:
@@ -190,62 +199,32 @@ def append_missing_partitions(
     candidates: list[int],
     build: Callable[[list[int]], DataFrame],
 ) -> DataFrame | None:
-    """Append one partition per candidate value that holds no stored rows yet.
+    """Append one partition for each candidate value that has rows but none stored yet.
 
-    ``path/<col>=<value>/attempt=...``: a partition without a committed
-    attempt (a write that stopped midway) counts as absent and is written
-    again; a stored partition is never touched, even when incomplete. A
-    repeated run writes nothing. Returns the stored table, or None when it
-    has no partitions.
+    All missing values are built and written together, as
+    ``path/attempt=.../<col>=<value>``. A value without rows leaves no folder, so
+    the next run tries it again; so does one whose write stopped midway. A stored
+    partition is never touched, even when incomplete, and a run without new rows
+    writes nothing. Returns the stored table, or None when it has no partitions.
     """
     root = path.rstrip("/")
 
     def stored() -> dict[int, str]:
-        found = {}
-        for name in list_dirs(spark, root):
-            if name.startswith(f"{partition_col}="):
-                attempt = committed_attempt(spark, f"{root}/{name}")
-                if attempt is not None:
-                    found[int(name.split("=", 1)[1])] = attempt
+        found: dict[int, str] = {}
+        for attempt in list_dirs(spark, root):
+            if attempt.startswith("attempt=") and is_committed(spark, f"{root}/{attempt}"):
+                for name in list_dirs(spark, f"{root}/{attempt}"):
+                    if name.startswith(f"{partition_col}="):
+                        found.setdefault(int(name.split("=", 1)[1]), f"{root}/{attempt}/{name}")
         return found
 
-    for value in sorted(set(candidates) - set(stored())):
-        write_attempt(build([value]).drop(partition_col), f"{root}/{partition_col}={value}")
-    attempts = stored()
-    if not attempts:
+    missing = sorted(set(candidates) - set(stored()))
+    if missing:
+        new = build(missing)
+        if not new.isEmpty():
+            write_attempt(new, root, partition_by=[partition_col])
+    partitions = stored()
+    if not partitions:
         return None
-    table = spark.read.option("basePath", root).parquet(*[attempts[v] for v in sorted(attempts)])
+    table = spark.read.option("basePath", root).parquet(*[partitions[v] for v in sorted(partitions)])
     return table.drop("attempt")
-
-
-def write_table(df: DataFrame, table: VersionedTable, mode: str = "overwrite") -> bool:
-    """Replace (``overwrite``) or ``append`` to a stored table, as a new version.
-
-    ZIP text is padded to five characters; an empty input leaves the stored
-    table untouched. Returns whether anything was written.
-    """
-    from zipcast.functions.columns import normalize_zip
-
-    if df.isEmpty():
-        return False
-    if "zipcode" in df.columns:
-        df = df.withColumn("zipcode", normalize_zip("zipcode"))
-    current = table.read()
-    if mode == "append" and current is not None:
-        df = current.unionByName(df.select(*current.columns))
-    table.write(df)
-    return True
-
-
-def create_tables(spark: SparkSession, root: str, schemas: dict[str, str]) -> list[str]:
-    """Declare each table as an empty stored table unless it already exists.
-
-    Safe to repeat; returns the names it created.
-    """
-    created = []
-    for name, ddl in schemas.items():
-        table = VersionedTable(spark, f"{root.rstrip('/')}/{name}")
-        if table.current_version() is None:
-            table.write(spark.createDataFrame([], ddl))
-            created.append(name)
-    return created

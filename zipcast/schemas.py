@@ -29,11 +29,21 @@ PROCESSED_SCHEMAS: dict[str, str] = {
 PROCESSED_SCHEMAS["crime_violent"] = PROCESSED_SCHEMAS["crime"]
 PROCESSED_SCHEMAS["crime_property"] = PROCESSED_SCHEMAS["crime"]
 
-# The processed tables that a folder of CSV exports may hold, one <name>.csv each.
-CSV_MANIFEST = [
-    "zhvi", "rent", "sales", "zip_supply", "mortgage_rates", "unemployment",
-    "median_income", "school_ratings", "crime_violent", "crime_property",
-]
+# The declared tables and their keys. A folder of CSV exports may hold one <name>.csv of each.
+TABLE_KEYS: dict[str, list[str]] = {
+    "zhvi": KEYS,
+    "sales": ["metro", "year", "month"],
+    "rent": KEYS,
+    "listings": ["year", "month"],
+    "inventory": ["year", "month"],
+    "mortgage_rates": ["year", "month"],
+    "unemployment": ["county_geoid", "year", "month"],
+    "median_income": ["zipcode", "year"],
+    "school_ratings": ["zipcode", "campus_id", "year"],
+    "crime_violent": ["zipcode", "agency", "year", "month"],
+    "crime_property": ["zipcode", "agency", "year", "month"],
+    "master": KEYS,
+}
 
 PANEL_COLUMNS = [
     "zipcode", "year", "month", "zhvi", "sales_count", "new_listings", "inventory",

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from zipcast.functions.columns import normalize_zip
 from zipcast.plans.storage import VersionedTable, path_exists
-from zipcast.schemas import CSV_MANIFEST, PROCESSED_SCHEMAS
+from zipcast.schemas import PROCESSED_SCHEMAS, TABLE_KEYS
 
 
 def read_processed_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
@@ -30,7 +30,7 @@ def read_processed_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
 
 
 def import_csv_folder(spark: SparkSession, folder: str, store_root: str,
-                      manifest: list[str] = CSV_MANIFEST) -> DataFrame:
+                      manifest: list[str] = list(TABLE_KEYS)) -> DataFrame:
     """Load each manifest table whose ``<name>.csv`` exists and store it.
 
     Each loaded table becomes a new version of ``<store_root>/<name>``;

@@ -2,8 +2,9 @@
 
 It is the large input. One ZIP can hold a large share of all rows through many
 restatements, so the reduction to ZIP-months never gathers a key's rows in
-one task: it aggregates per (key, publication time) with map-side partial
-aggregation, then keeps the newest publication per key with ``max_by``.
+one task: repeated rows are dropped by their whole content, the others
+aggregate per (key, publication time) with map-side partial aggregation, and
+``max_by`` keeps the newest publication per key.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zipcast.functions.columns import first_five_digits
+from zipcast.functions.columns import first_five_digits, row_hash
 
 SUPPLY_MEASURES = {"sales_count": "homes_sold", "new_listings": "new_listings",
                    "inventory": "inventory"}
@@ -33,9 +34,11 @@ def residential_zip_rows(tracker: DataFrame) -> DataFrame:
 
 
 def zip_tracker_rows(tracker: DataFrame, state: str | None = None) -> DataFrame:
-    """All-residential ZIP rows, keyed by ZIP and the month their period begins.
+    """Distinct all-residential ZIP rows, keyed by ZIP and the month their period begins.
 
-    ZIPs are the first five-digit run of the region label.
+    ZIPs are the first five-digit run of the region label. Rows equal in every
+    column count once: ``row_hash`` stands for the columns that are not kept. On
+    a stream, Spark's state store remembers the rows that have been seen.
     """
     rows = residential_zip_rows(tracker)
     if state is not None:
@@ -47,8 +50,10 @@ def zip_tracker_rows(tracker: DataFrame, state: str | None = None) -> DataFrame:
             F.month("period_begin").alias("month"),
             "last_updated",
             *[F.col(src).cast("double").alias(dst) for dst, src in SUPPLY_MEASURES.items()],
+            row_hash(tracker.columns).alias("row_hash"),
         )
         .where(F.col("zipcode").isNotNull())
+        .dropDuplicates()
     )
 
 
@@ -77,8 +82,8 @@ def zip_supply(tracker: DataFrame, zip_geo: DataFrame, state: str | None = None)
     """Monthly ZIP sales, new listings and inventory from the tracker.
 
     Per (zipcode, year, month), only rows with the greatest ``last_updated``
-    count, so restatements replace older figures however late they land and
-    verbatim repeats do not move the mean.
+    count, so restatements replace older figures however late they land. Rows
+    that repeat in every column count once and do not move the mean.
     """
     rows = zip_tracker_rows(tracker, state)
     out = known_zips(latest_publication_means(rows, ["zipcode", "year", "month"], "last_updated",

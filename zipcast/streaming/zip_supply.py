@@ -3,8 +3,10 @@
 State per (zipcode, year, month): the newest ``last_updated`` seen and the
 sums and non-null counts of the measures over the rows carrying it. A batch
 is reduced the same way and merged: a newer stamp replaces the state, an
-equal stamp adds to it, an older one is ignored. The result is the same as
-the batch job over all rows, whatever the arrival order or batching.
+equal stamp adds to it, an older one is ignored. Rows that were delivered
+before are dropped by Spark's own streaming state, so they are not added
+again. The result is the same as the batch job over all rows, whatever the
+arrival order or batching.
 """
 
 from __future__ import annotations
@@ -54,7 +56,9 @@ def run_zip_supply_stream(spark: SparkSession, landing: str, zip_geo: DataFrame,
     """Process every tracker file landed under ``landing`` (a folder or glob) and
     return the maintained ZIP supply table.
 
-    Progress is saved in ``checkpoint``; a restart resumes from it.
+    Progress is saved in ``checkpoint``; a restart resumes from it. Its state holds
+    one short entry for every distinct ZIP row ever delivered: on a cluster, keep
+    it in RocksDB (``spark.sql.streaming.stateStore.providerClass``).
     """
     schema = spark.read.parquet(landing).schema
     table = VersionedTable(spark, state_root)
