@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from zipcast.models import forecast as fc
 from zipcast.models import backtest, metrics, percent, split, training, tuning
 from zipcast.models.forest import ForestSettings, ModelStore
-from zipcast.operators import features, market, profile, regions
+from zipcast.operators import allocation, features, market, profile, regions
 from zipcast.plans.catalog import Publisher
 from zipcast.plans.layers import StoredLayers
 from zipcast.plans.storage import append_missing_partitions, materialize
@@ -259,6 +259,15 @@ def rent_yield(spark: SparkSession, base: str) -> DataFrame:
     return market.rent_yield(stored.table("rent"), stored.table("zhvi"))
 
 
+def allocate_crime(spark: SparkSession, base: str) -> DataFrame:
+    """Monthly crime counts per ZIP that add up to those of each agency."""
+    stored = layers(spark, base)
+    region = stored.data.region
+    population = payloads.median_income(stored.data.raw("census_payloads"), region.income_first_year,
+                                        region.income_last_year, with_unavailable=True)
+    return allocation.allocate_crime(stored.table("crime"), population)
+
+
 # -- model inputs and baselines ------------------------------------------------------
 
 def select_features(spark: SparkSession, base: str) -> DataFrame:

@@ -102,16 +102,18 @@ def flatten_census_table(payloads: DataFrame) -> DataFrame:
     )
 
 
-def median_income(payloads: DataFrame, first_year: int = 2011, last_year: int = 2026) -> DataFrame:
+def median_income(payloads: DataFrame, first_year: int = 2011, last_year: int = 2026,
+                  with_unavailable: bool = False) -> DataFrame:
     """Yearly ZIP income and population for the requested years.
 
     Rows whose income is the not-available marker are removed (null income
-    stays). A repeated (zipcode, vintage) keeps the latest fetch. A requested
+    stays), unless ``with_unavailable`` keeps them for their population. A repeated (zipcode, vintage) keeps the latest fetch. A requested
     year with its own vintage uses it; a year after the last vintage reuses
     that vintage's rows under its own year.
     """
-    rows = flatten_census_table(payloads).where(
-        ~F.col("income_text").eqNullSafe(F.lit(INCOME_NOT_AVAILABLE)))
+    rows = flatten_census_table(payloads)
+    if not with_unavailable:
+        rows = rows.where(~F.col("income_text").eqNullSafe(F.lit(INCOME_NOT_AVAILABLE)))
     packed = F.struct("median_income", "total_population")
     latest = rows.groupBy("zipcode", F.col("year").alias("vintage")).agg(
         F.max_by(packed, newest_first()).alias("v"))
