@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zipcast.models import forecast as fc
-from zipcast.models import backtest, metrics, percent, split, training, tuning
+from zipcast.models import backtest, metrics, percent, ranges, split, training, tuning
 from zipcast.models.forest import ForestSettings, ModelStore
 from zipcast.operators import allocation, features, market, profile, regions
 from zipcast.plans.catalog import Publisher
@@ -380,6 +380,19 @@ def forecast_backtest(spark: SparkSession, base: str,
         spark, path, lambda: backtest.backtest_forecasts(stored.master(), settings)))
 
 
+def forecast_ranges(spark: SparkSession, base: str) -> DataFrame:
+    """Forecasts with their 80% ranges; the share of later values inside goes to the run log."""
+    stored, models = layers(spark, base), models_of(spark, base)
+    path = f"{model_store(spark, base).root}-ranges"
+    found = materialize(spark, path, lambda: ranges.forecast_ranges(stored.master(), models))
+    run_id = training.new_run_id()
+    coverage = ranges.range_coverage(found).unpivot(
+        "target", ["inside", "below", "above"], "name", "value").select(
+        F.lit(run_id).alias("run_id"), "target", F.lit("range").alias("entry"), "name", "value")
+    training.append_run_log(coverage, run_log_path(spark), run_id)
+    return found
+
+
 def percent_target_forecasts(spark: SparkSession, base: str,
                              settings: ForestSettings = DEFAULT_FOREST) -> DataFrame:
     """Forecasts from percent targets beside the level models and no change."""
