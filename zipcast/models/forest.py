@@ -8,26 +8,26 @@ data never passes through the driver.
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from zipcast.models.split import complete
 from zipcast.plans.storage import is_committed, list_dirs, modified_at, new_attempt
 from zipcast.schemas import KEYS, MODEL_FEATURES
+from zipcast.session import work_dir
 
 MLLIB_DEPTH_LIMIT = 30  # deepest tree MLlib grows; stands in for "unlimited"
 
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """Forest settings. ``min_rows_split`` has no MLlib twin; it is approximated by
-    raising the leaf minimum to ``ceil(min_rows_split / 2)``, which is stricter.
+    """Forest settings. MLlib has no ``min_rows_split``: splits of fewer rows are cut
+    out of the grown trees.
 
     MLlib draws each tree's rows per partition, and its feature subsets per group of
     nodes that fit into ``node_memory_mb``. Both are settings, so a forest depends on
@@ -44,9 +44,10 @@ class ForestSettings:
     partitions: int = 8
     node_memory_mb: int = 256
 
-    def min_instances_per_node(self) -> int:
-        split_half = math.ceil(self.min_rows_split / 2) if self.min_rows_split else 1
-        return max(self.min_rows_leaf, split_half)
+    def split_minimum(self) -> int | None:
+        """``min_rows_split``, if it forbids any split that the leaf minimum allows."""
+        binding = self.min_rows_split and self.min_rows_split > 2 * self.min_rows_leaf
+        return self.min_rows_split if binding else None
 
     def depth(self) -> int:
         return MLLIB_DEPTH_LIMIT if self.max_depth is None else self.max_depth
@@ -86,12 +87,49 @@ def fit_laid_out(frame: DataFrame, settings: ForestSettings,
     forest = Forest(
         featuresCol="features", labelCol="label", predictionCol="prediction",
         numTrees=settings.num_trees, maxDepth=settings.depth(),
-        minInstancesPerNode=settings.min_instances_per_node(),
+        minInstancesPerNode=settings.min_rows_leaf,
         featureSubsetStrategy=settings.features_per_split, seed=settings.seed,
         maxBins=settings.max_bins, maxMemoryInMB=settings.node_memory_mb,
         cacheNodeIds=True,
     )
-    return PipelineModel([assembler(features), forest.fit(frame)])
+    model = forest.fit(frame)
+    if settings.split_minimum():
+        model = without_small_splits(model, settings.split_minimum(), frame.sparkSession)
+    return PipelineModel([assembler(features), model])
+
+
+def without_small_splits(model: ForestModel, least: int, spark: SparkSession) -> ForestModel:
+    """The forest with every split of fewer than ``least`` rows turned into a leaf.
+
+    Works on the table of nodes that MLlib saves. A node never has more rows than
+    its parent, so exactly the roots and the children of large enough splits stay.
+    """
+    grown, cut = (new_attempt(f"{work_dir(spark)}/forests") for _ in range(2))
+    model.save(grown)
+    nodes = spark.read.parquet(f"{grown}/data").select("treeID", "nodeData.*")
+    is_split = (F.col("leftChild") >= 0) & (F.col("rawCount") >= least)
+    kept = nodes.where(is_split).select("treeID", F.explode(F.array("leftChild", "rightChild")).alias("id"))
+    kept = kept.unionByName(nodes.where("id = 0").select("treeID", "id"))
+    # The nodes of a tree are numbered without gaps, each left child right after its parent.
+    number = F.row_number().over(Window.partitionBy("treeID").orderBy("id")) - 1
+    numbers = kept.select("treeID", "id", number.alias("number"))
+    right = numbers.select("treeID", F.col("id").alias("rightChild"), F.col("number").alias("right"))
+    placed = nodes.join(numbers, ["treeID", "id"]).join(right, ["treeID", "rightChild"], "left")
+    no_split = F.struct(F.lit(-1), F.array(), F.lit(-1)).cast(nodes.schema["split"].dataType)
+    changed = {
+        "id": F.col("number"),
+        "gain": F.when(is_split, F.col("gain")).otherwise(-1.0),
+        "leftChild": F.when(is_split, F.col("number") + 1).otherwise(-1),
+        "rightChild": F.when(is_split, F.col("right")).otherwise(-1),
+        "split": F.when(is_split, F.col("split")).otherwise(no_split),
+    }
+    node = F.struct(*[changed.get(c, F.col(c)).alias(c) for c in nodes.columns if c != "treeID"])
+    placed.select("treeID", node.alias("nodeData")).write.parquet(f"{cut}/data")
+    spark.read.parquet(f"{grown}/treesMetadata").write.parquet(f"{cut}/treesMetadata")
+    spark.read.text(f"{grown}/metadata").write.text(f"{cut}/metadata")
+    loaded = ForestModel(spark._jvm.org.apache.spark.ml.regression.RandomForestRegressionModel.load(cut))
+    loaded._transfer_params_from_java()
+    return loaded
 
 
 def fit_forest(rows: DataFrame, settings: ForestSettings,
