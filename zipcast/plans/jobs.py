@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zipcast.models import forecast as fc
-from zipcast.models import backtest, metrics, percent, ranges, split, training, tuning
+from zipcast.models import backtest, intervals, metrics, percent, ranges, split, training, tuning
 from zipcast.models.forest import ForestSettings, ModelStore
 from zipcast.operators import allocation, features, market, profile, regions
 from zipcast.plans.catalog import Publisher
@@ -393,6 +393,14 @@ def forecast_ranges(spark: SparkSession, base: str) -> DataFrame:
     return found
 
 
+def forecast_error_intervals(spark: SparkSession, base: str) -> DataFrame:
+    """How certain the test errors of the models are, and their gain over no change."""
+    master, models = master_of(spark, base), models_of(spark, base)
+    return intervals.error_intervals(materialize(
+        spark, f"{model_store(spark, base).root}-errors", lambda: intervals.zip_errors(
+            training.scored_rows(master, models).where(F.col("split") == "test"))))
+
+
 def percent_target_forecasts(spark: SparkSession, base: str,
                              settings: ForestSettings = DEFAULT_FOREST) -> DataFrame:
     """Forecasts from percent targets beside the level models and no change."""
