@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zipcast.models import forecast as fc
-from zipcast.models import backtest, intervals, metrics, percent, ranges, split, training, tuning
+from zipcast.models import backtest, intervals, metrics, percent, permutation, ranges, split, training, tuning
 from zipcast.models.forest import ForestSettings, ModelStore
 from zipcast.operators import allocation, features, market, profile, regions
 from zipcast.plans.catalog import Publisher
@@ -333,6 +333,11 @@ def feature_importance(spark: SparkSession, base: str) -> DataFrame:
     return training.feature_importance(master_of(spark, base), models_of(spark, base))
 
 
+def permutation_importance(spark: SparkSession, base: str) -> DataFrame:
+    """What each feature is worth on unseen months: the rise in error when its values are shuffled."""
+    return permutation.permutation_importance(master_of(spark, base), models_of(spark, base))
+
+
 def residuals(spark: SparkSession, base: str) -> DataFrame:
     return training.residuals(master_of(spark, base), models_of(spark, base))
 
