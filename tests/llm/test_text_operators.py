@@ -85,6 +85,12 @@ def test_cues_and_schemes_add_spans(spark):
     assert found["login"] == "me:pw@host.example"
 
 
+def test_a_cue_is_a_word_of_its_own(spark):
+    texts = ["Homeowners Assn 123456789", "ssn 123456789", "(SSN 123456789"]
+    found = [r.spans for r in find_personal_data(documents(spark, texts)).orderBy("doc_id").collect()]
+    assert found == ["", "account:4:13", "account:5:14"]
+
+
 def test_secrets_equal_plain_patterns(spark):
     parts = ["token", "PASSWORD", "paſſwd", "secret", "api_key", "APIKEY", "=", ": ", '"', "'", "abcdefgh", "12345678", " ", "AKIA", "ABCDEFGH1234", "0123456789abcdef", "f", "İ"]
     texts = [None, "", "ab" * 5000, *noise(parts, 400, 2)]

@@ -78,7 +78,7 @@ def number_spans(text: str) -> list[Span]:
 def anchor_automaton() -> ahocorasick.Automaton:
     found = ahocorasick.Automaton()
     for word, kind in (("@", "email"), ("://", "login"), *((cue, "account") for cue in ACCOUNT_CUES)):
-        found.add_word(word, kind)
+        found.add_word(word, (len(word), kind))
     found.make_automaton()
     return found
 
@@ -87,12 +87,14 @@ def personal_spans(anchors: ahocorasick.Automaton, text: str) -> list[Span]:
     """All spans of personal data, by kind in the order of KINDS, then by start."""
     found = number_spans(text)
     ends = dict.fromkeys(KINDS, 0)
-    for end, kind in anchors.iter(lowered(text)):
+    for end, (length, kind) in anchors.iter(lowered(text)):
         if kind == "email":
             span = email_at(text, end, ends[kind])
         elif kind == "login":
             login = LOGIN.match(text, end + 1)
             span = login and login.span()
+        elif text[max(end - length, 0) : end - length + 1].isalnum():
+            continue  # the cue is the end of a longer word
         else:
             span = account_after(text, end + 1)
         if span and span[0] >= ends[kind]:
