@@ -94,21 +94,19 @@ def zip_supply(tracker: DataFrame, zip_geo: DataFrame, state: str | None = None)
     )
 
 
-def tracker_profile(tracker: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Rows, approximate distinct regions and the largest region per type and year.
+def tracker_profile(tracker: DataFrame) -> DataFrame:
+    """Rows, distinct regions and the largest region per type and year.
 
     For sizing and skew checks. One scan: rows are first counted per
-    (type, year, region), which combines on the map side however hot a region
-    is; the per-group totals, the largest region and a HyperLogLog++ estimate
-    of the distinct regions (relative standard deviation ``rsd``) come from
-    those counts.
+    (type, year, region), which combines on the map side however hot a region is;
+    everything else comes from those counts.
     """
     per_region = tracker.groupBy(
         "region_type", F.year("period_begin").alias("year"), "region"
     ).agg(F.count(F.lit(1)).alias("n"))
     return per_region.groupBy("region_type", "year").agg(
         F.sum("n").alias("row_count"),
-        F.approx_count_distinct("region", rsd).cast("double").alias("approx_distinct_regions"),
+        F.count("region").cast("double").alias("approx_distinct_regions"),
         F.max("n").alias("max_region_rows"),
     ).select("region_type", F.col("year").cast("int"), F.col("row_count").cast("long"),
              "approx_distinct_regions", F.col("max_region_rows").cast("long"))
