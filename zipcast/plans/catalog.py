@@ -107,7 +107,7 @@ class Publisher:
 
     def declare_all(self) -> None:
         """Declare every table at its current files; a new one is empty. Safe to repeat."""
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database}")
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION '{self.root}/database'")
         for table in TABLE_KEYS:
             if self.files(table).current_version() is None:
                 self.store(table, self.spark.createDataFrame([], PROCESSED_SCHEMAS[table]), 1)
