@@ -14,9 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zipcast.models import forecast as fc
-from zipcast.models import backtest, intervals, metrics, percent, permutation, ranges, split, training, tuning
+from zipcast.models import (
+    backtest, intervals, local, metrics, percent, permutation, ranges, split, training, tuning, year_ahead,
+)
 from zipcast.models.forest import ForestSettings, ModelStore
-from zipcast.operators import allocation, features, market, profile, regions
+from zipcast.operators import allocation, comparable, counties, features, market, profile, regions
 from zipcast.plans.catalog import Publisher
 from zipcast.plans.layers import StoredLayers
 from zipcast.plans.storage import append_missing_partitions, materialize
@@ -145,6 +147,13 @@ def build_master(spark: SparkSession, base: str) -> DataFrame:
     return master_of(spark, base)
 
 
+def build_county_masters(spark: SparkSession, base: str) -> DataFrame:
+    """The stored master table of every county, with the county's own unemployment rate."""
+    stored = layers(spark, base)
+    return materialize(spark, f"{stored.folder('master')}/counties", lambda: counties.build_county_masters(
+        stored.master(), stored.data.raw("zip_geo"), stored.table("unemployment")))
+
+
 def list_zipcodes(spark: SparkSession, base: str) -> DataFrame:
     return profile.list_zipcodes(layers(spark, base).table("zhvi"))
 
@@ -227,6 +236,11 @@ def latest_snapshot(spark: SparkSession, base: str) -> DataFrame:
     return market.latest_snapshot(master_of(spark, base))
 
 
+def comparable_zips(spark: SparkSession, base: str) -> DataFrame:
+    """For every ZIP, the ten whose housing markets are most like its own today."""
+    return comparable.comparable_zips(latest_snapshot(spark, base))
+
+
 def lookup_period(spark: SparkSession, base: str, year: int = 2022, month: int = 6
                   ) -> DataFrame:
     return market.lookup_period(master_of(spark, base), year, month)
@@ -414,6 +428,20 @@ def percent_target_forecasts(spark: SparkSession, base: str,
     return percent.percent_target_forecasts(master, trained, models_of(spark, base, settings))
 
 
+def forecast_year_ahead(spark: SparkSession, base: str, settings: ForestSettings = DEFAULT_FOREST) -> DataFrame:
+    """Every ZIP's home value twelve months ahead, and how such forecasts did for it."""
+    return year_ahead.forecast_year_ahead(
+        master_of(spark, base), model_store(spark, base, settings, "year_ahead"), settings)
+
+
+def region_models(spark: SparkSession, base: str, settings: ForestSettings = DEFAULT_FOREST) -> DataFrame:
+    """Models trained on each metro alone beside those trained on all regions and no change."""
+    metros = regions.zip_regions(read_raw(spark, base, "home_values")).where("level = 'metro'").select(
+        "zipcode", F.col("region").alias("metro"))
+    return local.region_models(master_of(spark, base), metros, models_of(spark, base, settings),
+                               model_store(spark, base, settings, "metros"), settings)
+
+
 def search_results(spark: SparkSession, base: str, n_candidates: int = 25,
                    seed: int = 42) -> DataFrame:
     """The stored random search of the level targets (run once per input)."""
@@ -437,6 +465,15 @@ def tune_forecast_models(spark: SparkSession, base: str) -> DataFrame:
                                        store)
 
 
+def tune_percent_models(spark: SparkSession, base: str, settings: ForestSettings = DEFAULT_FOREST) -> DataFrame:
+    """Whether tuning pays for forecasts of the percent change. The scores of all candidates are stored."""
+    master = master_of(spark, base)
+    key = fingerprint(layers(spark, base).key("master"), tuning.SEARCH_FOREST)
+    search = materialize(spark, f"{work_dir(spark)}/percent_search/{key}", lambda: percent.percent_search(master))
+    default = percent.percent_models(master, model_store(spark, base, settings, "percent"), settings)
+    return percent.tune_percent_models(master, search, default, model_store(spark, base, settings, "tuned_percent"))
+
+
 # -- storage jobs ---------------------------------------------------------------------------
 
 def publish_tables(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
