@@ -13,7 +13,7 @@ import corpus_pipeline
 from zipcast.llm import near_copies
 from zipcast.llm.chat import escape, format_conversations, read_back, unescape
 from zipcast.llm.graph import components
-from zipcast.llm.near_copies import find_near_copies, super_min_hash
+from zipcast.llm.near_copies import find_near_copies, near_set_links, super_min_hash
 from zipcast.llm.neighbours import nearest_neighbours
 
 MODEL = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "piece_bpe_32k.model")
@@ -54,6 +54,39 @@ def test_near_copies_equal_all_pairs(spark, monkeypatch, block):
     assert found[0].n_shingles == found[1].n_shingles == 0 and found[2].n_shingles == 1
 
 
+@pytest.mark.parametrize("percent", [50, 80, 100])
+def test_links_join_the_same_sets_as_all_pairs(percent):
+    draw = random.Random(percent)
+    for _ in range(100):
+        sources = [draw.sample(range(100), draw.randint(1, 30)) for _ in range(4)]
+        sets = []
+        for _ in range(draw.randint(2, 40)):
+            found = {x for x in draw.choice(sources) if draw.random() < 0.95} | {draw.randint(0, 150)}
+            sets.append(found)
+        near = [(i, j) for i, a in enumerate(sets) for j, b in enumerate(sets[:i])
+                if 100 * len(a & b) >= percent * len(a | b)]
+        links = near_set_links([np.array(sorted(x), np.uint64) for x in sets], percent)
+        assert {(max(x), min(x)) for x in links} <= set(near)
+
+        def groups(pairs):
+            group = list(range(len(sets)))
+            for a, b in pairs:
+                group = [group[a] if g == group[b] else g for g in group]
+            return {frozenset(i for i, g in enumerate(group) if g == x) for x in group}
+
+        assert groups(links) == groups(near)
+
+
+def test_texts_that_share_a_template_are_not_all_compared(monkeypatch):
+    """70% alike: below the threshold, though every text shares most with all others."""
+    draw = np.random.default_rng(5)
+    template = draw.integers(0, 2**63, 19, dtype=np.uint64)
+    sets = [np.append(template, draw.integers(0, 2**63, 4, dtype=np.uint64)) for _ in range(2000)]
+    met, sharing = [], near_copies.RareElements.sharing
+    monkeypatch.setattr(near_copies.RareElements, "sharing", lambda *x: met.append(sharing(*x)) or met[-1])
+    assert near_set_links(sets, 80) == [] and sum(map(len, met)) == 0
+
+
 def test_signatures_estimate_similarity():
     draw = np.random.default_rng(7)
     shares = []

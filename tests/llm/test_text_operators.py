@@ -178,6 +178,25 @@ def test_url_rules_and_terms(spark):
     assert found == dict(enumerate(expected.values()))
 
 
+def test_terms_count_once_in_singular_and_plural(spark):
+    blocked = {"http://loans-poker.com/": True, "http://a.com/loan/loans": False, "http://a.com/Casinos": True,
+               "http://a.com/loanss-pokers": False, "http://anti-spam.com/": False}
+    pages = spark.createDataFrame(list(enumerate(blocked)), "page_id long, url string")
+    found = {r.page_id: r.verdict == "block" for r in judge_urls(pages, [], soft_to_block=2).collect()}
+    assert found == dict(enumerate(blocked.values()))
+    assert judge_urls(pages.where("false"), []).count() == 0
+
+
+def test_rare_languages_keep_their_features(spark):
+    """Made-up languages: the common one alone has more words than the model keeps."""
+    letters = "abcdefghij"
+    common = [(" ".join(f"k{letters[i % 10]}{letters[i // 10]}{x}a" for x in letters), "xx") for i in range(100) for _ in range(4)]
+    rare = [("zulo zumi zune zupo", "yy")] * 8
+    rows = spark.createDataFrame(common + rare, "text string, lang string")
+    model = fit_language_model(rows, most_features=40)
+    assert {"zulo", "zumi", "zune", "zupo"} <= set(model.features)
+
+
 def test_languages_and_mixed_spans(spark):
     prose = {"en": "the cat and the dog were here with that", "de": "der hund und die katze waren nicht hier"}
     labelled = [(text + " " + text.split()[k % 8], lang) for lang, text in prose.items() for k in range(8)]

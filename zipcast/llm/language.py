@@ -71,8 +71,9 @@ def fit_language_model(
     """Learn word scores from rows with a language.
 
     Fits on a sample of about `per_language` rows of each language, or all if
-    there are fewer, drawn by a hash of the text, and keeps the `most_features`
-    commonest features. Rows without text or language are left out; without any
+    there are fewer, drawn by a hash of the text, and keeps `most_features`: those
+    that are commonest in any one language, so that a language with few rows keeps
+    its own as well. Rows without text or language are left out; without any
     labelled row the model knows no language.
     """
     rows = labelled.select(F.col(text).cast("string").alias("text"), F.col(lang).cast("string").alias("lang"))
@@ -84,12 +85,13 @@ def fit_language_model(
     shares = F.create_map(*[F.lit(v) for x in languages for v in (x, min(1.0, per_language / counts[x]))])
     draw = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) / 1_000_000
     drawn = rows.where(draw < shares[F.col("lang")])
+    in_language = [F.col(f"n{k}") / min(per_language, counts[x]) for k, x in enumerate(languages)]
     seen = (
         drawn.select("lang", F.explode(F.concat(F.array(F.lit("")), features_of(F.col("text")))).alias("feature"))
         .groupBy("feature")
         .agg(*[F.count_if(F.col("lang") == x).alias(f"n{k}") for k, x in enumerate(languages)], F.count("*").alias("n"))
         .where((F.col("n") > 2) | (F.col("feature") == ""))
-        .orderBy(F.col("feature") != "", F.desc("n"), "feature")
+        .orderBy(F.col("feature") != "", F.desc(F.array_max(F.array(*in_language))), F.desc("n"), "feature")
         .limit(most_features)
         .toPandas()
     )

@@ -33,6 +33,7 @@ BAND_ROWS = 6
 BANDS = POSITIONS // BAND_ROWS
 BUCKET_BLOCK = 4096  # texts of one bucket in a block
 CLUSTER_BLOCK = 2_000_000  # shingles of one cluster in a block
+CLUSTER_TEXTS = 20_000  # texts of one cluster in a block
 FULL = np.iinfo(np.uint64).max
 
 
@@ -111,17 +112,99 @@ def spanning_links(count: int, near: Callable[[int, np.ndarray], np.ndarray]) ->
     return links
 
 
+def runs(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The numbers start, start + 1, ... of every run, one run after the other."""
+    before = np.cumsum(lengths) - lengths
+    return np.arange(lengths.sum()) + np.repeat(starts - before, lengths)
+
+
+class RareElements:
+    """Which open sets hold an element among their rarest.
+
+    Two sets with `least_percent` of their union in common also share that part of
+    the larger one, and a greater part of the smaller one. So one of the rarest
+    elements of both is the same, if one more is looked at than may differ: `wide`
+    elements of the larger set, `narrow` ones of the smaller. Sets that only share
+    what is frequent never meet.
+    """
+
+    def __init__(self, elements: np.ndarray, sizes: np.ndarray, least_percent: int):
+        """`elements`: those of all sets, one set after the other, each from rare to frequent."""
+        self.elements, self.starts = elements, np.cumsum(sizes) - sizes
+        self.wide = sizes - -(-least_percent * sizes // 100) + 1
+        self.narrow = sizes - -(-2 * least_percent * sizes // (100 + least_percent)) + 1
+        self.open, self.closed, self.indexes = np.ones(len(sizes), bool), 0, []
+        for counts in (self.narrow, self.wide):
+            keys = elements[runs(self.starts, counts)]
+            order = np.argsort(keys, kind="stable")
+            self.indexes.append((keys[order], np.repeat(np.arange(len(sizes)), counts)[order]))
+        self.indexed = len(sizes)
+
+    def close(self, sets: np.ndarray) -> None:
+        """Leaves sets out from now on; the indexes shrink whenever half of their sets are closed."""
+        self.open[sets] = False
+        self.closed += len(sets)
+        if 2 * self.closed > self.indexed:
+            self.indexes = [(k[self.open[h]], h[self.open[h]]) for k, h in self.indexes]
+            self.indexed, self.closed = self.indexed - self.closed, 0
+
+    def sharing(self, i: int) -> np.ndarray:
+        """The open sets with a rare element in common with set i."""
+        found = []
+        for count, (keys, holders) in zip((self.wide[i], self.narrow[i]), self.indexes):
+            rare = self.elements[self.starts[i] : self.starts[i] + count]
+            first, last = (np.searchsorted(keys, rare, side) for side in ("left", "right"))
+            found.append(holders[runs(first, last - first)])
+        found = np.concatenate(found)
+        return np.unique(found[self.open[found]])
+
+
+def near_set_links(sets: list[np.ndarray], least_percent: int) -> list[tuple[int, int]]:
+    """Links that join the sets with `least_percent` of 100 elements of their union in common."""
+    sizes = np.array([len(s) for s in sets])
+    _, numbers, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    by_rarity = np.empty(len(counts), np.int64)
+    by_rarity[np.argsort(counts, kind="stable")] = np.arange(len(counts))
+    elements, owners = by_rarity[numbers], np.repeat(np.arange(len(sets)), sizes)
+    elements = elements[np.lexsort((elements, owners))]
+    index, starts = RareElements(elements, sizes, least_percent), np.cumsum(sizes) - sizes
+    marked, links = np.zeros(len(counts), bool), []
+    for first in range(len(sets)):
+        if not index.open[first]:
+            continue
+        index.close(np.array([first]))
+        queue = [first]
+        while queue:
+            i = queue.pop()
+            others = index.sharing(i)
+            least, most = np.minimum(sizes[others], sizes[i]), np.maximum(sizes[others], sizes[i])
+            others = others[100 * least >= least_percent * most]  # sets of too different a size cannot be near
+            if not len(others):
+                continue
+            own = elements[starts[i] : starts[i] + sizes[i]]
+            marked[own] = True
+            held = marked[elements[runs(starts[others], sizes[others])]]
+            marked[own] = False
+            common = np.add.reduceat(held, np.cumsum(sizes[others]) - sizes[others], dtype=np.int64)
+            near = others[100 * common >= least_percent * (sizes[i] + sizes[others] - common)]
+            if len(near):
+                index.close(near)
+                links += [(i, j) for j in near.tolist()]
+                queue += near.tolist()
+    return links
+
+
 def linked_rows(rows: DataFrame, keys: list[str], order: str, tests: Callable) -> DataFrame:
     """Links (a, b) within each group of `rows`. tests() returns, per task, a function
-    from a group's table to its near() function."""
+    from a group's table to the links between its rows, by their numbers."""
     dealt = rows.repartition(*keys).sortWithinPartitions(*keys, order)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        prepare, a, b = tests(), [], []
+        links_of, a, b = tests(), [], []
         for group in sorted_groups(batches, len(keys)):
             if group.num_rows > 1:
                 ids = group.column("id").to_pylist()
-                for i, j in spanning_links(len(ids), prepare(group)):
+                for i, j in links_of(group):
                     a.append(ids[i])
                     b.append(ids[j])
             if len(a) > 50_000:
@@ -147,11 +230,12 @@ def candidate_links(classes: DataFrame, least_percent: int) -> DataFrame:
     rows = members.select("band", F.explode(block_pairs(blocks, F.col("id"))).alias("pair"), "id", "bits")
 
     def tests():
-        def prepare(group: pa.Table):
+        def links_of(group: pa.Table) -> list[tuple[int, int]]:
             bits = group.column("bits").combine_chunks().flatten().to_numpy().view(np.uint64).reshape(group.num_rows, -1)
-            return lambda i, others: np.bitwise_count(bits[others] ^ bits[i]).sum(axis=1) <= most_bits
+            return spanning_links(
+                group.num_rows, lambda i, others: np.bitwise_count(bits[others] ^ bits[i]).sum(axis=1) <= most_bits)
 
-        return prepare
+        return links_of
 
     return linked_rows(rows.select("band", "pair.p", "pair.q", "id", "bits"), ["band", "p", "q"], "id", tests)
 
@@ -160,8 +244,9 @@ def confirmed_links(
     documents: DataFrame, clusters: DataFrame, width: int, least_percent: int, key: str, text: str
 ) -> DataFrame:
     """Links between texts of one cluster whose full shingle sets are near enough."""
-    weights = clusters.groupBy("cluster").agg(F.sum("n_shingles").alias("weight"))
-    blocks = F.ceil(F.col("weight") / CLUSTER_BLOCK)
+    most = F.greatest(F.sum("n_shingles") / CLUSTER_BLOCK, F.count("*") / CLUSTER_TEXTS)
+    weights = clusters.groupBy("cluster").agg(F.ceil(most).alias("blocks"))
+    blocks = F.col("blocks")
     placed = clusters.join(weights, "cluster").select("id", "cluster", F.explode(block_pairs(blocks, F.col("id"))).alias("pair"))
     texts = documents.select(F.col(key).alias("id"), F.col(text).cast("string").cast("binary").alias("text"))
     rows = placed.join(texts, "id").select("cluster", "pair.p", "pair.q", "id", "text")
@@ -169,28 +254,7 @@ def confirmed_links(
     def tests():
         hashes = word_hashes()
 
-        def prepare(group: pa.Table):
-            sets = [shingles(x.as_py(), width, hashes) for x in group.column("text")]
-            sizes = np.array([len(s) for s in sets])
-            numbers = np.unique(np.concatenate(sets), return_inverse=True)[1]
-            parts = np.split(numbers, np.cumsum(sizes)[:-1])
-            marked = np.zeros(int(numbers.max()) + 1, bool)
-
-            def near(i: int, others: np.ndarray) -> np.ndarray:
-                found = np.zeros(len(others), bool)
-                marked[parts[i]] = True
-                # Sets of too different a size cannot be near.
-                fits = np.flatnonzero(100 * np.minimum(sizes[others], sizes[i]) >= least_percent * np.maximum(sizes[others], sizes[i]))
-                for k in fits:
-                    j = others[k]
-                    common = int(np.count_nonzero(marked[parts[j]]))
-                    found[k] = 100 * common >= least_percent * (sizes[i] + sizes[j] - common)
-                marked[parts[i]] = False
-                return found
-
-            return near
-
-        return prepare
+        return lambda group: near_set_links([shingles(x.as_py(), width, hashes) for x in group.column("text")], least_percent)
 
     return linked_rows(rows, ["cluster", "p", "q"], "id", tests)
 

@@ -53,8 +53,8 @@ def embedding_neighbours(spark: SparkSession, base: str) -> DataFrame:
 
 
 def page_verdicts(spark: SparkSession, base: str) -> DataFrame:
-    """Allow or block every page by its URL."""
-    return judge_urls(read(spark, base, "pages"), URL_RULES)
+    """Allow or block every page by its URL. Two soft terms block one: hosts rarely name three."""
+    return judge_urls(read(spark, base, "pages"), URL_RULES, soft_to_block=2)
 
 
 def document_languages(spark: SparkSession, base: str) -> DataFrame:

@@ -1,8 +1,8 @@
 """URL filter: host and path rules first, then a weighted vocabulary.
 
-An Aho-Corasick automaton finds every vocabulary term of a URL in one pass. A
-hit counts only if no letter or digit touches it. One strict term, or several
-distinct soft terms, block the URL.
+An Aho-Corasick automaton finds every vocabulary term of a URL in one pass, in
+the singular or with a plural s. A hit counts only if no letter or digit touches
+it. One strict term, or several distinct soft terms, block the URL.
 """
 
 from __future__ import annotations
@@ -15,11 +15,33 @@ from pyspark.sql import DataFrame
 
 from zipcast.llm.words import scan_texts
 
-# Terms that block a URL by themselves, and terms that only do so together.
-STRICT_TERMS = ("porn", "xxx", "hentai", "warez", "keygen", "torrent", "casino", "camgirls")
+# Terms that block a URL by themselves: each names a kind of site that no corpus wants.
+STRICT_TERMS = (
+    # pornography
+    "porn", "porno", "pornstar", "xxx", "hentai", "milf", "camgirl", "sexcam", "sextoy", "nsfw", "bdsm",
+    # gambling
+    "casino", "sportsbook", "bookmaker", "blackjack", "baccarat",
+    # pirated goods and programs
+    "warez", "keygen", "torrent", "crackz", "nulled",
+    # drugs sold without prescription
+    "viagra", "cialis", "levitra", "xanax", "tramadol",
+)
+# Terms that have other uses, so that only several of them block a URL.
 SOFT_TERMS = (
-    "adult", "bet", "betting", "bonus", "cheap", "crack", "dating", "download", "escort", "free",
-    "jackpot", "loan", "nude", "pills", "poker", "replica", "sex", "slots", "viagra", "webcam",
+    # pornography and dating
+    "adult", "babe", "cam", "dating", "erotic", "escort", "fetish", "hookup", "naked", "nude", "sex", "sexy", "webcam",
+    # gambling
+    "bet", "betting", "bingo", "gambling", "jackpot", "lottery", "lotto", "poker", "roulette", "slot", "wager",
+    # shops that fill search results
+    "bonus", "cheap", "coupon", "deal", "discount", "free", "giveaway", "prize", "replica", "wholesale",
+    # medicine
+    "diet", "drug", "pharmacy", "pill", "prescription", "steroid", "weightloss",
+    # money
+    "bitcoin", "credit", "crypto", "forex", "loan", "mortgage", "payday",
+    # pirated goods and programs
+    "crack", "cracked", "hack", "serial", "stream",
+    # advertising and counting of visitors
+    "ad", "adserver", "affiliate", "banner", "click", "popup", "redirect", "spam", "track", "tracker", "tracking",
 )
 SOFT_TO_BLOCK = 3
 
@@ -62,7 +84,9 @@ def term_automaton(strict: tuple[str, ...], soft: tuple[str, ...]) -> ahocorasic
     found = ahocorasick.Automaton()
     for terms, is_strict in ((soft, False), (strict, True)):
         for term in terms:
-            found.add_word(term, (term, is_strict))
+            found.add_word(term, (term, len(term), is_strict))
+            if term + "s" not in strict + soft:
+                found.add_word(term + "s", (term, len(term) + 1, is_strict))
     found.make_automaton()
     return found
 
@@ -70,8 +94,8 @@ def term_automaton(strict: tuple[str, ...], soft: tuple[str, ...]) -> ahocorasic
 def count_terms(automaton: ahocorasick.Automaton, url: str) -> tuple[int, int]:
     """Strict hits and distinct soft terms that stand between boundaries."""
     text, strict, soft = url.translate(UPPER_TO_LOWER), 0, set()
-    for end, (term, is_strict) in automaton.iter(text):
-        start = end - len(term) + 1
+    for end, (term, length, is_strict) in automaton.iter(text):
+        start = end - length + 1
         if (start and text[start - 1].isalnum()) or text[end + 1 : end + 2].isalnum():
             continue
         if is_strict:
