@@ -13,50 +13,31 @@ from functools import reduce
 from statistics import NormalDist
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zipcast.models.backtest import dated_rows
 from zipcast.models.forest import model_features, predict
+from zipcast.models.scoring import leaf_moments, mixed_moments
 from zipcast.models.split import CUTOFF_YEAR, complete
 from zipcast.schemas import KEYS
 
 PROBABILITY = 0.8
 
 
-def leaves_of(model: PipelineModel, rows: DataFrame, keep: list[str]) -> DataFrame:
-    """One row per input row and tree: the columns ``keep``, tree and leaf."""
-    assembler, forest = model.stages
-    placed = forest.copy().setLeafCol("leaves").transform(assembler.transform(rows))
-    return placed.select(*keep, F.posexplode(vector_to_array("leaves")).alias("tree", "leaf"))
-
-
-def growth_by_leaf(model: PipelineModel, known: DataFrame) -> DataFrame:
-    """Per tree and leaf, the mean and the mean square of the log growth from ``zhvi`` to ``label``.
-
-    Both can be mixed over trees. Their number is that of the leaves, however many rows there are.
-    """
-    growth = F.log(F.col("label") / F.col("zhvi"))
-    grown = known.where("zhvi > 0 AND label > 0").withColumn("growth", growth)
-    return leaves_of(model, grown, ["growth"]).groupBy("tree", "leaf").agg(
-        F.avg("growth").alias("mean"), F.avg(F.col("growth") * F.col("growth")).alias("square"))
-
-
 def target_ranges(master: DataFrame, target: str, model: PipelineModel, cutoff_year: int,
                   probability: float) -> DataFrame:
-    dated = dated_rows(master, target, cutoff_year)
+    dated, features, trees = dated_rows(master, target, cutoff_year), model_features(model), model.stages[-1].trees
     # Labels known before the first forecast month: earlier than any row that gets a range.
-    growth = growth_by_leaf(model, dated.where(F.col("label_month") < cutoff_year * 12))
-    features = model_features(model)
+    known = dated.where((F.col("label_month") < cutoff_year * 12) & F.expr("zhvi > 0 AND label > 0"))
+    growth = leaf_moments(trees, known.withColumn("growth", F.log(F.col("label") / F.col("zhvi"))), features, "growth")
     asked = master.where((F.col("year") >= cutoff_year) & complete(features)).select(
         *KEYS, "zhvi", F.col(target).alias("actual"), *features)
-    mixed = leaves_of(model, asked, KEYS).join(growth, ["tree", "leaf"], "left").groupBy(*KEYS).agg(
-        F.coalesce(F.avg("mean"), F.lit(0.0)).alias("mean"), F.coalesce(F.avg("square"), F.lit(0.0)).alias("square"))
-    spread = F.sqrt(F.greatest(F.col("square") - F.col("mean") * F.col("mean"), F.lit(0.0)))
-    reach = spread * NormalDist().inv_cdf((1 + probability) / 2)
-    ends = [F.col("zhvi") * F.exp(F.col("mean") + side * reach) for side in (-1, 1)]
-    return predict(model, asked).join(mixed, KEYS).select(
+    mixed = mixed_moments(trees, master.sparkSession.sparkContext.broadcast(growth), features)
+    mean, square = F.col("growth.mean"), F.col("growth.square")
+    reach = F.sqrt(F.greatest(square - mean * mean, F.lit(0.0))) * NormalDist().inv_cdf((1 + probability) / 2)
+    ends = [F.col("zhvi") * F.exp(mean + side * reach) for side in (-1, 1)]
+    return predict(model, asked).withColumn("growth", mixed).select(
         F.lit(target).alias("target"), *KEYS, "actual", "prediction",
         F.least(*ends).alias("low"), F.greatest(*ends).alias("high"))
 
