@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import re
+
+from zipcast.operators.panel import build_panel
 from zipcast.plans import jobs
-from zipcast.plans.layers import HousingData
+from zipcast.plans.layers import HousingData, StoredLayers
 
 
 def plan_text(df) -> str:
@@ -31,3 +34,9 @@ def test_windows_and_aggregates_per_zip_move_no_row(spark, tiny):
                 jobs.year_over_year, jobs.zip_market_scorecard, jobs.latest_snapshot):
         text = plan_text(job(spark, tiny))
         assert "Exchange" not in text and "Bucketed: true" in text, job.__name__
+
+
+def test_panel_broadcasts_only_what_the_calendar_bounds(spark, tiny):
+    text = plan_text(build_panel(**StoredLayers(spark, tiny).panel_inputs()))
+    assert len(re.findall(r"BroadcastExchange \(\d+\)", text)) == 1
+    assert "BroadcastHashJoin" in text
