@@ -36,6 +36,17 @@ def test_windows_and_aggregates_per_zip_move_no_row(spark, tiny):
         assert "Exchange" not in text and "Bucketed: true" in text, job.__name__
 
 
+def test_tables_that_grow_with_the_regions_are_not_broadcast(spark, tiny):
+    data = HousingData(spark, tiny)
+    for name in ["zip_supply", "school_ratings", "crime"]:
+        assert "BroadcastExchange" not in plan_text(getattr(data, name)()), name
+
+
+def test_crime_bodies_are_parsed_once(spark, tiny):
+    text = plan_text(HousingData(spark, tiny).crime())
+    assert len(re.findall(r"^Arguments: explode.*from_json", text, re.M)) == text.count("from_json(") == 1
+
+
 def test_panel_broadcasts_only_what_the_calendar_bounds(spark, tiny):
     text = plan_text(build_panel(**StoredLayers(spark, tiny).panel_inputs()))
     assert len(re.findall(r"BroadcastExchange \(\d+\)", text)) == 1
