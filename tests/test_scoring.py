@@ -46,6 +46,15 @@ def test_arrays_predict_what_the_stored_nodes_say(rows, model):
         assert r.prediction == pytest.approx(np.mean([walk(t, (r.a, r.b)) for t in nodes.values()]))
 
 
+def test_trees_are_collected_only_to_score_rows(spark, model, scratch_dir, monkeypatch):
+    collected = []
+    monkeypatch.setattr(Trees, "of", lambda nodes: collected.append(nodes))
+    store = ModelStore(spark, f"file://{scratch_dir}/uncollected")
+    store.save(model, "m")
+    assert store.load("m").stages[-1].importances() == model.stages[-1].importances()
+    assert not collected
+
+
 def test_leaves_mix_the_values_of_their_rows(spark, rows, model):
     trees, features = model.stages[-1].trees, ["a", "b"]
     means, squares = leaf_moments(trees, rows, features, "label")

@@ -9,7 +9,6 @@ a stored table; ``scoring`` puts rows through them.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import cached_property
 
 from pyspark.ml import Model, PipelineModel
 from pyspark.ml.param.shared import HasInputCols
@@ -71,6 +70,7 @@ class ForestModel(Model, HasInputCols, MLWritable, MLReadable):
     def __init__(self, features: list[str] | None = None, folder: str | None = None):
         super().__init__()
         self.folder = folder
+        self._trees = None
         if features:
             self._set(inputCols=list(features))
 
@@ -78,10 +78,13 @@ class ForestModel(Model, HasInputCols, MLWritable, MLReadable):
     def nodes(self) -> DataFrame:
         return SparkSession.active().read.schema(f"treeID int, nodeData {NODE_DATA}").parquet(self.folder)
 
-    @cached_property
+    @property
     def trees(self):
-        """The broadcast arrays of all trees."""
-        return SparkSession.active().sparkContext.broadcast(Trees.of(self.nodes))
+        """The broadcast arrays of all trees. A plain property, as Spark reads all other
+        attributes of a model when it is saved or loaded."""
+        if self._trees is None:
+            self._trees = SparkSession.active().sparkContext.broadcast(Trees.of(self.nodes))
+        return self._trees
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         return dataset.withColumn("prediction", mean_prediction(self.trees, self.getInputCols()))
@@ -146,22 +149,24 @@ def fit_laid_out(frame: DataFrame, settings: ForestSettings,
         features_per_split=features_to_draw(settings.features_per_split, len(features)), seed=settings.seed,
         borders=[borders_of(some[c].to_numpy(float), settings.max_bins) for c in features],
         center=float(some["label"].mean()))
-    nodes = grow_trees(frame, features, growth, n_rows, settings.task_rows)
-    return PipelineModel([forest_of(nodes, features)])
+    nodes, in_parts = grow_trees(frame, features, growth, n_rows, settings.task_rows)
+    return PipelineModel([forest_of(nodes, features, in_parts)])
 
 
-def forest_of(nodes: DataFrame, features: list[str]) -> ForestModel:
+def forest_of(nodes: DataFrame, features: list[str], in_parts: bool) -> ForestModel:
     """The model with these nodes, which are stored under the session's work folder."""
     spark = nodes.sparkSession
     raw, folder = (new_attempt(f"{work_dir(spark)}/forests") for _ in range(2))
-    nodes.write.parquet(raw)
+    if in_parts:  # stored first, as numbering reads them twice
+        nodes.write.parquet(raw)
+        nodes = numbered(spark.read.schema(NODE).parquet(raw))
     is_split, size = F.col("left") >= 0, F.col("rows")
     mean = F.col("total") / size
     node = F.struct(
         "id", "prediction", F.greatest(F.col("squares") / size - mean * mean, F.lit(0.0)),
         F.array(size.cast("double"), "total", "squares"), size, "gain", "left",
         F.when(is_split, F.col("left") + 1).otherwise(-1), F.struct("feature", F.when(is_split, F.col("threshold"))))
-    numbered(spark.read.schema(NODE).parquet(raw)).select(
+    nodes.select(
         F.col("tree").alias("treeID"), node.cast(NODE_DATA).alias("nodeData")).write.parquet(folder)
     return ForestModel(features, folder)
 

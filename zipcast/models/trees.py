@@ -82,9 +82,14 @@ def best_splits(counts: np.ndarray, totals: np.ndarray, leaf_rows: int) -> tuple
     n, total = left[:, :, -1:], left_total[:, :, -1:]
     left, left_total = left[:, :, :-1], left_total[:, :, :-1]
     right, right_total = n - left, total - left_total
+    # In place, as these arrays are large beside a processor's cache.
     with np.errstate(divide="ignore", invalid="ignore"):
-        gain = left_total ** 2 / left + right_total ** 2 / right - total ** 2 / n
-    gain[(left < leaf_rows) | (right < leaf_rows)] = -np.inf
+        gain, right_gain = left_total * left_total, np.square(right_total, out=right_total)
+        gain /= left
+        right_gain /= right
+        gain += right_gain
+        gain -= total ** 2 / n
+    gain[np.minimum(left, right, out=right) < leaf_rows] = -np.inf
     flat = gain.reshape(len(gain), -1)
     best = flat.argmax(axis=1)
     return best // gain.shape[2], best % gain.shape[2], flat[np.arange(len(flat)), best]
@@ -94,10 +99,10 @@ def histograms(slot: np.ndarray, columns: np.ndarray, weight: np.ndarray, total:
                chosen: np.ndarray, bins: int) -> tuple[np.ndarray, np.ndarray]:
     """Rows and summed labels by node, chosen feature and bin; ``columns`` holds the bins by feature and row."""
     found = np.empty((2, len(chosen), chosen.shape[1], bins))
-    first, row = slot * bins, np.arange(len(slot))
+    first, row, cell = slot * bins, np.arange(len(slot)), np.empty(len(slot), np.int64)
     for place, features in enumerate(chosen.T):
         same = (features == features[0]).all()
-        cell = first + (columns[features[0]] if same else columns[features[slot], row])
+        np.add(first, columns[features[0]] if same else columns[features[slot], row], out=cell)
         for sums, values in zip(found, (weight, total)):
             sums[:, place] = np.bincount(cell, values, len(chosen) * bins).reshape(len(chosen), bins)
     return found[0], found[1]
@@ -138,13 +143,14 @@ def grow(binned: np.ndarray, label: np.ndarray, weight: np.ndarray, growth: Grow
         n_split = np.count_nonzero(feature >= 0)
         left[feature >= 0] = first + size + 2 * np.arange(n_split)
         levels.append((np.arange(first, first + size), n, s, q, gain, left, feature, cut))
-        inner = np.flatnonzero(feature[node] >= 0)
+        inner = np.flatnonzero((feature >= 0)[node])
         at = node[inner]
-        child = left[at] - first - size + (columns[feature[at], inner] > cut[at])
+        child = left[at] - first - size + (columns.ravel().take(feature[at] * len(node) + inner) > cut[at])
         # Short integers are sorted in linear time.
         order = np.argsort(child.astype(np.uint16) if 2 * n_split < 2 ** 16 else child, kind="stable")
         inner, node = inner[order], child[order]
-        columns, weight, total, squares = columns[:, inner], weight[inner], total[inner], squares[inner]
+        columns = columns.take(inner, axis=1)  # much faster than an index
+        weight, total, squares = weight[inner], total[inner], squares[inner]
         first, size, level = first + size, 2 * n_split, level + 1
     return node_table(growth, tree, root, *map(np.concatenate, zip(*levels)))
 
@@ -244,10 +250,12 @@ def split_large(rows: DataFrame, growth: Growth, tops: Tops, large: dict[int, li
 LARGE = "tree int, id int, n double, s double, q double, gain double, feature int, cut int, left_rows double"
 
 
-def grow_trees(rows: DataFrame, features: list[str], growth: Growth, n_rows: int, task_rows: int) -> DataFrame:
-    """The nodes of all trees, one row each; ``root`` tells which end of the upper part a node hangs from.
+def grow_trees(rows: DataFrame, features: list[str], growth: Growth, n_rows: int,
+               task_rows: int) -> tuple[DataFrame, bool]:
+    """The nodes of all trees, one row each, and whether trees come in parts, to be ``numbered`` anew.
 
-    Nodes of the upper parts have root -1. No task gets more than ``task_rows`` different rows of a node.
+    ``root`` tells which end of the upper part a node hangs from; nodes of the upper parts
+    have root -1. No task gets more than ``task_rows`` different rows of a node.
     """
     spark = rows.sparkSession
     rows = rows.select(*[F.col(c).cast("double") for c in features], F.col("label").cast("double"))
@@ -300,10 +308,10 @@ def grow_trees(rows: DataFrame, features: list[str], growth: Growth, n_rows: int
     grown = rows.mapInPandas(deal, "tree int, root int, partition int, number int, binned binary, label binary, weight binary") \
         .repartition(tasks, "tree", "root").groupBy("tree", "root").applyInPandas(finish, NODE)
     if not upper:
-        return grown
+        return grown, False
     tables = [node_table(growth, n["tree"], -1, *(np.array([n[c]]) for c in
                                                   ("id", "n", "s", "q", "gain", "left", "feature", "cut"))) for n in upper]
-    return grown.unionByName(spark.createDataFrame(pd.concat(tables), NODE))
+    return grown.unionByName(spark.createDataFrame(pd.concat(tables), NODE)), True
 
 
 def numbered(nodes: DataFrame) -> DataFrame:
