@@ -259,6 +259,16 @@ def test_backoff_scores_equal_direct_counts(spark):
             assert (row.n_words, row.log_score) == (len(own), pytest.approx(expected))
 
 
+def test_scoring_moves_counts_and_not_texts(spark, capsys):
+    before = spark.catalog.listTables()
+    score_documents(documents(spark, ["a b c", "b c"]), order=3).explain()
+    plan = capsys.readouterr().out
+    joined = plan[plan.index("FlatMapCoGroupsInArrow"):]
+    texts = joined[:joined.index("FileScan")]
+    assert "Exchange" not in texts and plan.count("Exchange ") == 2
+    assert spark.catalog.listTables() == before
+
+
 def test_recombined_pairs_score_below_prose(spark, tmp_path):
     texts = ["a b c"] * 5 + ["d b e"] * 5 + ["a b e"]
     documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")

@@ -20,6 +20,20 @@ def stored(frame: DataFrame, name: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def stored_by(frame: DataFrame, column: str, name: str) -> DataFrame:
+    """Like `stored`, in buckets of `column`: grouping or joining by it moves no row of these again.
+
+    The catalog knows the table only until it is read; the files stay.
+    """
+    spark = frame.sparkSession
+    table = f"{name}_{uuid.uuid4().hex}"
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    frame.write.bucketBy(buckets, column).option("path", f"{work_dir(spark)}/{table}").saveAsTable(table, format="parquet")
+    found = spark.table(table)
+    spark.sql(f"DROP TABLE {table}")
+    return found
+
+
 def components(links: DataFrame) -> DataFrame:
     """The connected component of every node of `links` (columns a and b, long).
 

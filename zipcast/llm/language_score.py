@@ -3,9 +3,9 @@
 Documents are stored once as blocks of word numbers. Each block is exploded into
 its distinct n-grams, which go to count tables partitioned by hash. A partition
 sums its table and joins it back to the n-grams it was sent; the counts return to
-their block, where scores are looked up and summed per document. A row holds the
-n-grams of a block and partition as one packed array, so a frequent n-gram is one
-element per block however often it occurs.
+their block, which stays where it is stored, and scores are looked up and summed per
+document. A row holds the n-grams of a block and partition as one packed array, so a
+frequent n-gram is one element per block however often it occurs.
 """
 
 from __future__ import annotations
@@ -21,11 +21,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from zipcast.llm.graph import stored
+from zipcast.llm.graph import stored_by
 from zipcast.llm.words import hash_runs, hash_words, sorted_groups, word_hashes
 
 BACKOFF = 0.4
-BLOCK_WORDS = 1_000_000
+BLOCK_WORDS = 3_000_000  # the larger a block, the fewer n-grams are sent by several
 PART_WORDS = 1_000_000
 
 
@@ -41,7 +41,7 @@ def unpacked(cell: bytes) -> np.ndarray:
 
 
 def word_blocks(documents: DataFrame, key: str, text: str) -> DataFrame:
-    """Rows of about a million words: the keys of the documents, their numbers of words,
+    """Rows of about `BLOCK_WORDS` words: the keys of the documents, their numbers of words,
     the distinct word hashes from frequent to rare, and every word as its place among them."""
     rows = documents.select(key, F.col(text).cast("string").cast("binary").alias("text"))
     of_keys = T.StructField("keys", T.ArrayType(rows.schema[0].dataType))
@@ -139,19 +139,17 @@ def corpus_counts(grams: DataFrame, least_count: int) -> DataFrame:
 
 def score_words(words: np.ndarray, sizes: np.ndarray, counts: list[np.ndarray], total: int, backoff: float) -> np.ndarray:
     """The log score of each word, given the corpus counts of the block's sorted n-grams by n."""
-    at_word = []
     for width, table in enumerate(counts, 1):
         grams, ends = grams_of(words, sizes, width)
         seen = np.zeros(len(words))
         seen[ends] = table[np.unique(grams, return_inverse=True)[1]]
-        at_word.append(seen)
-    scores = np.log(at_word[0] / total)
-    place = np.arange(len(words)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    for width in range(2, len(counts) + 1):
-        longer = at_word[width - 1]
-        context = np.concatenate([[1.0], at_word[width - 2][:-1]])
-        with np.errstate(divide="ignore", invalid="ignore"):
-            scores = np.where(longer > 0, np.log(longer / context), scores + np.log(backoff) * (place >= width - 1))
+        if width == 1:
+            scores = np.log(seen / total)
+        else:
+            known = np.flatnonzero(seen)
+            scores[ends] += np.log(backoff)
+            scores[known] = np.log(seen[known] / shorter[known - 1])
+        shorter = seen
     return scores
 
 
@@ -173,31 +171,26 @@ def score_documents(
     words). A null or empty text has no words and log_score 0. Repeated rows are
     scored each and count each; other columns are ignored.
     """
-    blocks = stored(word_blocks(documents, key, text), "blocks")
+    blocks = stored_by(word_blocks(documents, key, text), "block", "blocks")
     total = blocks.agg(F.coalesce(F.sum("n_words"), F.lit(0))).first()[0]
     counts = corpus_counts(explode_grams(blocks, order, 1 + total // PART_WORDS), least_count)
-    sent = counts.select("block", "width", "part", F.lit(None).alias("keys"), *[F.lit(None).alias(c) for c in ("sizes", "vocabulary", "words")], "counts")
-    own = blocks.select("block", F.lit(0).alias("width"), F.lit(0).alias("part"), "keys", "sizes", "vocabulary", "words", F.lit(None).alias("counts"))
-    rows = own.union(sent).repartition("block").sortWithinPartitions("block", "width", "part")
     key_field = T.StructField(key, blocks.schema["keys"].dataType.elementType)
     added = "n_words long, log_score double, mean_log_score double"
     schema = T.StructType([key_field, *T.StructType.fromDDL(added).fields])
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        into = to_arrow_schema(schema)
-        for group in sorted_groups(batches, 1):
-            first, *tables = group.to_pylist()
-            words, sizes = words_of(first)
+    def score(block: pa.Table, tables: pa.Table) -> pa.Table:
+        first, tables = block.to_pylist()[0], tables.sort_by([("width", "ascending"), ("part", "ascending")])
+        words, sizes = words_of(first)
+        sums = np.zeros(len(sizes))
+        if len(words):
             found = [
-                np.concatenate([unpacked(t["counts"]) for t in tables if t["width"] == width])
+                np.concatenate([unpacked(c.as_py()) for w, c in zip(tables["width"], tables["counts"]) if w.as_py() == width])
                 for width in range(1, order + 1)
             ]
-            sums = np.zeros(len(sizes))
-            if len(words):
-                scores = score_words(words, sizes, found, total, backoff)
-                sums = np.bincount(np.repeat(np.arange(len(sizes)), sizes), scores, len(sizes))
-            means = [s / n if n else None for s, n in zip(sums.tolist(), sizes.tolist())]
-            columns = first["keys"], sizes, sums, means
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, into.types)], into.names)
+            scores = score_words(words, sizes, found, total, backoff)
+            sums = np.bincount(np.repeat(np.arange(len(sizes)), sizes), scores, len(sizes))
+        means = [s / n if n else None for s, n in zip(sums.tolist(), sizes.tolist())]
+        into = to_arrow_schema(schema)
+        return pa.Table.from_arrays([pa.array(c, t) for c, t in zip((first["keys"], sizes, sums, means), into.types)], into.names)
 
-    return rows.mapInArrow(run, schema)
+    return blocks.groupBy("block").cogroup(counts.groupBy("block")).applyInArrow(score, schema)
