@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from zipcast.models.forest import ForestSettings, fit_forest, predict, rmse
-from zipcast.models.trees import borders_of
+from zipcast.models.trees import Growth, borders_of, grow_trees
 
 
 @pytest.fixture(scope="module")
@@ -45,6 +45,15 @@ def test_large_nodes_at_the_depth_limit_are_leaves(spark, rows, scratch_dir):
     assert len(nodes_of(spark, model, os.path.join(scratch_dir, "flat"))) == 4 * 3
 
 
+def test_no_task_grows_many_trees_on_long_tables(rows):
+    growth = Growth(trees=64, depth=2, leaf_rows=5, split_rows=10, features_per_split=2, seed=42,
+                    borders=[np.array([500.0]), np.array([3.0])], center=0.0)
+    nodes, _ = grow_trees(rows, ["a", "b"], growth, n_rows=100_000, task_rows=10**6)
+    by_task = nodes.groupBy(F.spark_partition_id().alias("task")).agg(F.count_distinct("tree").alias("trees"))
+    found = [r.trees for r in by_task.collect()]
+    assert sum(found) == 64 and max(found) <= 12
+
+
 def test_borders_lie_between_values():
     assert borders_of(np.array([1.0, 1.0, 2.0, 4.0]), 64).tolist() == [1.5, 3.0]
     assert borders_of(np.arange(100.0), 4).tolist() == [24.5, 49.5, 74.5]

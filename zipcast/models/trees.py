@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 BORDER_ROWS = 10_000  # rows whose values give the candidate thresholds
 TREES_TOGETHER = 8  # trees that share one copy of a small training table
+LONG_ROWS = 50_000  # from so many rows on, only half as many trees do, so that no task is left long after the others
 NODES_AT_ONCE = 64  # nodes whose histograms a task holds at a time: few enough for a processor's cache
 
 NODE = ("tree int, root int, id int, prediction double, rows bigint, total double, squares double, "
@@ -278,7 +279,7 @@ def grow_trees(rows: DataFrame, features: list[str], growth: Growth, n_rows: int
             upper.append(node)
         tops = Tops.of(growth.trees, [n for n in upper if n["feature"] >= 0])
     done = {(n["tree"], n["id"]) for n in upper if n["feature"] < 0}
-    together = 1 if upper else TREES_TOGETHER
+    together = 1 if upper else TREES_TOGETHER if n_rows < LONG_ROWS else TREES_TOGETHER // 2
 
     def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         partition = TaskContext.get().partitionId()
